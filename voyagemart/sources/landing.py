@@ -117,7 +117,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str], batch_id: int |
     Each file is read whole (a daily delivery is small) and split on newlines, so line numbers
     follow the file exactly; the result feeds ``ingest_lines`` and ``quarantine_lines``.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     body = F.regexp_replace("value", "\n$", "")
