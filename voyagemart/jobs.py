@@ -18,6 +18,7 @@ from voyagemart.plans.warehouse import Warehouse
 from voyagemart.session import scratch_path
 from voyagemart.sources import landing
 from voyagemart.sources import tables as t
+from voyagemart.streaming import voyage_streams as streams
 
 
 def _voyages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,4 +318,41 @@ def notebook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_and_load(_voyages(spark, data_dir), wh)
 
 
+# --- streams -----------------------------------------------------------------------------------
+
+
+def _voyage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.file_stream(spark, data_dir, streams.VOYAGE_SCHEMA, file_glob=f"{t.VOYAGE_RECORDS}.parquet")
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.dedup_redelivered(_voyage_stream(spark, data_dir), *_stream_folders(spark, "stream_dedup"))
+
+
+def stream_grade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.grade_alerts(_voyage_stream(spark, data_dir), *_stream_folders(spark, "stream_grade_alerts"))
+
+
+def stream_daily_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.daily_emissions(_voyage_stream(spark, data_dir), *_stream_folders(spark, "stream_daily_emissions"))
+
+
+def stream_ship_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.ship_totals(_voyage_stream(spark, data_dir), *_stream_folders(spark, "stream_ship_totals"))
+
+
+def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.fact_ingest(_voyage_stream(spark, data_dir), *_stream_folders(spark, "stream_fact_ingest"))
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = streams.file_stream(spark, data_dir, streams.LANDING_SCHEMA, file_glob=f"{t.VOYAGE_CSV_LINES}.parquet")
+    return streams.landing_ingest(lines, *_stream_folders(spark, "stream_landing_ingest"))
+
+
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_") and obj.__module__ == __name__]
