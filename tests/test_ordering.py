@@ -20,7 +20,8 @@ def _brute(values, p):
     return v[lo] + (v[hi] - v[lo]) * (h - lo)
 
 
-def test_exact_quantiles_match_brute_force_on_hot_group(spark):
+@pytest.mark.parametrize("sort_in_task", [10, 1_000_000])
+def test_exact_quantiles_match_brute_force_on_hot_group(spark, sort_in_task):
     rnd = random.Random(7)
     rows = []
     for i in range(6000):
@@ -29,7 +30,8 @@ def test_exact_quantiles_match_brute_force_on_hot_group(spark):
         rows.append((i, g, v))
     rows.append((10_000, "single", 4.25))
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["g"], tiebreak=["id"]).collect()}
+    q = exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["g"], tiebreak=["id"], sort_in_task_values=sort_in_task)
+    got = {r["g"]: r for r in q.collect()}
     groups = {}
     for _, g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -40,10 +42,11 @@ def test_exact_quantiles_match_brute_force_on_hot_group(spark):
             assert got[g][name] == pytest.approx(_brute(vals, p), rel=1e-12, abs=1e-12), (g, p)
 
 
-def test_exact_quantiles_with_infinities(spark):
+@pytest.mark.parametrize("sort_in_task", [1, 1_000_000])
+def test_exact_quantiles_with_infinities(spark, sort_in_task):
     inf = float("inf")
     df = spark.createDataFrame([(1, 1.0), (2, inf), (3, inf), (4, 2.0)], "id long, v double")
-    r = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0], tiebreak=["id"]).first()
+    r = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0], tiebreak=["id"], sort_in_task_values=sort_in_task).first()
     # sorted: 1, 2, inf, inf; 0.25 -> h=0.75 between 1 and 2; 0.5 -> h=1.5 between 2 and inf.
     assert (r["q0"], r["q1"], r["q2"], r["q3"]) == (1.0, 1.75, inf, inf)
 

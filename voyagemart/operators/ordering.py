@@ -155,6 +155,18 @@ class RunningOffsets:
         self.group_totals = df.groupBy(*groups).agg(F.sum("_w").alias("n"))
 
 
+# A group with at most this many values is sorted inside one task; a larger group is ranked
+# across tasks by range partitioning, so no group of any size is gathered whole.
+SORT_IN_TASK_VALUES = 1_000_000
+
+
+def _interpolated(lo_value: Column, hi_value: Column, h: Column) -> Column:
+    """The value at fractional position ``h`` from its neighbours; NaN from infinities is NULL."""
+    whole = F.floor(h) == F.ceil(h)
+    q = F.when(whole | hi_value.isNull(), lo_value).otherwise(lo_value + (hi_value - lo_value) * (h - F.floor(h)))
+    return F.nanvl(q, F.lit(None).cast("double"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -162,18 +174,57 @@ def exact_quantiles(
     groups: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    sort_in_task_values: int = SORT_IN_TASK_VALUES,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
     For fraction p over the n sorted non-null values, position h = p(n-1) counted from 0; the
     result is the value at h when h is whole, else ``v[lo] + (v[hi] - v[lo]) * (h - lo)``. NaN
     results are NULL. Output: groups, ``n`` and one column per fraction (``names``, default
-    ``q0``, ``q1``, ...). Ties are ordered by a hash of ``tiebreak`` so that range partitioning can
-    split a value repeated many times.
+    ``q0``, ``q1``, ...).
+
+    Group sizes are counted first. Groups of at most ``sort_in_task_values`` values are sorted
+    in one task each (a bounded array); larger groups are ranked by ``RunningOffsets``, with
+    ties ordered by a hash of ``tiebreak`` so that a value repeated many times still splits.
     """
     names = list(names or [f"q{i}" for i in range(len(fractions))])
     tb = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(0).cast("long")
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"), tb.alias("_tb"))
+    sizes = reliable_checkpoint(vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
+    n_groups = sizes.count()
+    big = sizes.where(F.col("n") > sort_in_task_values)
+    n_big = big.count()
+    parts = []
+    if n_big < n_groups:
+        small_vals = vals
+        if n_big:
+            small_keys = sizes.where(F.col("n") <= sort_in_task_values).select(*groups)
+            small_vals = join_on_keys(vals, broadcast_if_small(small_keys, n_groups - n_big), groups, "left_semi")
+        parts.append(_sorted_quantiles(small_vals, fractions, groups, names))
+    if n_big:
+        big_vals = join_on_keys(vals, broadcast_if_small(big.select(*groups), n_big), groups, "left_semi") if groups else vals
+        parts.append(_ranked_quantiles(big_vals, fractions, groups, names))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _sorted_quantiles(vals: DataFrame, fractions: Sequence[float], groups: Sequence[str], names: list[str]) -> DataFrame:
+    """Quantiles of groups small enough to sort in one task."""
+    per_group = vals.groupBy(*groups).agg(F.sort_array(F.collect_list("_v")).alias("_s"), F.count(F.lit(1)).alias("n"))
+    cols = []
+    for p, name in zip(fractions, names):
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        lo_value = F.element_at("_s", (F.floor(h) + 1).cast("int"))
+        hi_value = F.element_at("_s", (F.ceil(h) + 1).cast("int"))
+        cols.append(_interpolated(lo_value, hi_value, h).alias(name))
+    return per_group.select(*groups, "n", *cols)
+
+
+def _ranked_quantiles(vals: DataFrame, fractions: Sequence[float], groups: Sequence[str], names: list[str]) -> DataFrame:
+    """Quantiles of large groups: exact ranks from a distributed running count, then a join of
+    the few rows at the target ranks."""
     ro = RunningOffsets(vals, ["_v", "_tb"], groups)
     targets = ro.group_totals.select(
         *groups,
@@ -202,10 +253,7 @@ def exact_quantiles(
         F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_pos") != lo, F.col("_v"))).alias("_hi"),
     )
-    interp = F.when(F.col("_hi").isNull(), F.col("_lo")).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("h") - lo)
-    )
-    per_fraction = per_fraction.withColumn("_q", F.nanvl(interp, F.lit(None).cast("double")))
+    per_fraction = per_fraction.withColumn("_q", _interpolated(F.col("_lo"), F.col("_hi"), F.col("h")))
     return per_fraction.groupBy(*groups, "n").agg(
         *[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )

@@ -57,9 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but stores columns compressed instead of
+    serialised rows, which is far cheaper to write and read. The table survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/voyagemart/materialised/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
