@@ -24,7 +24,8 @@ def approx_distinct_ships_per_route(voyages: DataFrame, rsd: float = 0.01) -> Da
 def approx_kpi_percentiles(voyages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and approximate p50, p90, p99 of finite fuel per nautical mile per ship type;
     each percentile's rank error is at most n / ``accuracy``."""
-    k = with_kpis(one_per_line(voyages)).where(F.col("ship_type").isNotNull() & is_finite("fuel_per_nm"))
+    k = with_kpis(one_per_line(voyages, ["ship_type", "distance", "fuel_consumption", "CO2_emissions"]))
+    k = k.where(F.col("ship_type").isNotNull() & is_finite("fuel_per_nm"))
     out = k.groupBy("ship_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("fuel_per_nm", [0.5, 0.9, 0.99], accuracy).alias("_p"),

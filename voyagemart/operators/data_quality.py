@@ -61,7 +61,7 @@ def text_variant_groups(voyages: DataFrame, columns=("ship_type", "fuel_type", "
 def repeated_lines(voyages: DataFrame) -> DataFrame:
     """Voyage records repeated at different lines of one file (the ten voyage columns all equal,
     NULL equal to NULL, NaN equal to NaN): first line and number of distinct lines per group."""
-    v = one_per_line(voyages.select("source_file", "line_no", *VOYAGE_COLUMNS))
+    v = one_per_line(voyages, VOYAGE_COLUMNS)
     groups = v.groupBy("source_file", *VOYAGE_COLUMNS).agg(
         F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies")
     )

@@ -38,7 +38,7 @@ def grade_counts(voyages: DataFrame) -> DataFrame:
 
 def grade_mix_by_ship_type(voyages: DataFrame) -> DataFrame:
     """Efficiency and CO2 grade counts per stored ship type, copies counted once."""
-    k = with_kpis(one_per_line(voyages))
+    k = with_kpis(one_per_line(voyages, ["ship_type", "distance", "fuel_consumption", "CO2_emissions"]))
 
     def n(col, g):
         return F.count_if(F.col(col) == g).cast("long")
@@ -64,7 +64,7 @@ def _intensity(num: str, den: str):
 
 def ship_kpi_summary(voyages: DataFrame) -> DataFrame:
     """Per ship (NULL is a group): voyages, distinct routes, totals and fuel intensity."""
-    v = clean_measures(one_per_line(voyages))
+    v = clean_measures(one_per_line(voyages, ["ship_id", "route_id", "distance", "fuel_consumption", "CO2_emissions"]))
     return v.groupBy("ship_id").agg(
         F.count(F.lit(1)).alias("voyages"),
         F.countDistinct("route_id").alias("routes"),
@@ -77,7 +77,7 @@ def ship_kpi_summary(voyages: DataFrame) -> DataFrame:
 
 def route_kpi_summary(voyages: DataFrame) -> DataFrame:
     """Per route (NULL is a group): traffic, distinct ships, totals, CO2 intensity, share graded C."""
-    k = with_kpis(one_per_line(voyages))
+    k = with_kpis(one_per_line(voyages, ["route_id", "ship_id", "distance", "fuel_consumption", "CO2_emissions"]))
     return k.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("voyages"),
         F.countDistinct("ship_id").alias("ships"),
@@ -90,7 +90,7 @@ def route_kpi_summary(voyages: DataFrame) -> DataFrame:
 
 def weather_fuel_effect(voyages: DataFrame) -> DataFrame:
     """Per stored weather value: voyages, finite fuel-per-nm count, its mean and exact median."""
-    k = with_kpis(one_per_line(voyages))
+    k = with_kpis(one_per_line(voyages, ["weather_conditions", "distance", "fuel_consumption", "CO2_emissions"]))
     counts = k.groupBy("weather_conditions").agg(
         F.count(F.lit(1)).alias("voyages"),
         F.count_if(is_finite("fuel_per_nm")).cast("long").alias("n_finite"),
@@ -107,7 +107,7 @@ def weather_fuel_effect(voyages: DataFrame) -> DataFrame:
 
 def multi_fuel_ships(voyages: DataFrame) -> DataFrame:
     """Ships whose rows carry two or more distinct non-null fuel types (exact text)."""
-    v = one_per_line(voyages.select("source_file", "line_no", "ship_id", "fuel_type")).where(
+    v = one_per_line(voyages, ["ship_id", "fuel_type"]).where(
         F.col("ship_id").isNotNull()
     )
     per_ship = v.groupBy("ship_id").agg(
@@ -119,7 +119,7 @@ def multi_fuel_ships(voyages: DataFrame) -> DataFrame:
 
 def emission_rollup(voyages: DataFrame) -> DataFrame:
     """CO2 by (ship_type, fuel_type), subtotals per ship_type and a grand total, with a level."""
-    v = clean_measures(one_per_line(voyages))
+    v = clean_measures(one_per_line(voyages, ["ship_type", "fuel_type", "CO2_emissions"]))
     out = v.rollup("ship_type", "fuel_type").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("voyages"),
@@ -131,7 +131,8 @@ def emission_rollup(voyages: DataFrame) -> DataFrame:
 
 def emission_cube(voyages: DataFrame) -> DataFrame:
     """CO2 over every subset of (ship_type, fuel_type, month_num); ``mask`` marks rolled-up columns."""
-    v = clean_measures(one_per_line(voyages)).withColumn("month_num", month_number("month"))
+    v = clean_measures(one_per_line(voyages, ["ship_type", "fuel_type", "month", "CO2_emissions"]))
+    v = v.withColumn("month_num", month_number("month"))
     out = v.cube("ship_type", "fuel_type", "month_num").agg(
         F.grouping_id().cast("int").alias("mask"),
         F.count(F.lit(1)).alias("voyages"),
@@ -142,7 +143,8 @@ def emission_cube(voyages: DataFrame) -> DataFrame:
 
 def monthly_grade_pivot(voyages: DataFrame) -> DataFrame:
     """Per ship type, CO2 grade C voyages in each calendar month, one column per month."""
-    k = with_kpis(one_per_line(voyages)).withColumn("month_num", month_number("month")).where(
+    k = with_kpis(one_per_line(voyages, ["ship_type", "month", "distance", "fuel_consumption", "CO2_emissions"]))
+    k = k.withColumn("month_num", month_number("month")).where(
         F.col("month_num").isNotNull()
     )
     return k.groupBy("ship_type").agg(
@@ -155,7 +157,7 @@ def monthly_grade_pivot(voyages: DataFrame) -> DataFrame:
 
 def top_emitting_ships(voyages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` ships with the largest total CO2; ties by ship_id ascending."""
-    v = clean_measures(one_per_line(voyages)).where(F.col("ship_id").isNotNull())
+    v = clean_measures(one_per_line(voyages, ["ship_id", "CO2_emissions"])).where(F.col("ship_id").isNotNull())
     totals = v.groupBy("ship_id").agg(F.sum("CO2_emissions").alias("total_co2")).where(
         F.col("total_co2").isNotNull()
     )
@@ -166,7 +168,8 @@ def top_emitting_ships(voyages: DataFrame, k: int = 10) -> DataFrame:
 
 def ship_rank_in_type(voyages: DataFrame) -> DataFrame:
     """Dense rank of ships within their stored ship type by fuel intensity, lowest first."""
-    v = clean_measures(one_per_line(voyages)).where(F.col("ship_type").isNotNull() & F.col("ship_id").isNotNull())
+    v = clean_measures(one_per_line(voyages, ["ship_type", "ship_id", "distance", "fuel_consumption"]))
+    v = v.where(F.col("ship_type").isNotNull() & F.col("ship_id").isNotNull())
     pairs = v.groupBy("ship_type", "ship_id").agg(_intensity("fuel_consumption", "distance").alias("fuel_intensity"))
     pairs = pairs.where(F.col("fuel_intensity").isNotNull())
     w = Window.partitionBy("ship_type").orderBy("fuel_intensity")
@@ -175,7 +178,8 @@ def ship_rank_in_type(voyages: DataFrame) -> DataFrame:
 
 def kpi_quartiles_by_ship_type(voyages: DataFrame) -> DataFrame:
     """Exact quartiles of finite fuel per nautical mile per non-null stored ship type."""
-    k = with_kpis(one_per_line(voyages)).where(F.col("ship_type").isNotNull() & is_finite("fuel_per_nm"))
+    k = with_kpis(one_per_line(voyages, ["ship_type", "distance", "fuel_consumption", "CO2_emissions"]))
+    k = k.where(F.col("ship_type").isNotNull() & is_finite("fuel_per_nm"))
     return exact_quantiles(
         k, "fuel_per_nm", [0.25, 0.5, 0.75], groups=["ship_type"], tiebreak=["source_file", "line_no"],
         names=["q25", "q50", "q75"],
@@ -184,7 +188,8 @@ def kpi_quartiles_by_ship_type(voyages: DataFrame) -> DataFrame:
 
 def engine_efficiency_bands(voyages: DataFrame, width: float = 5.0) -> DataFrame:
     """Fuel per nautical mile across bands of engine efficiency ``width`` points wide."""
-    k = with_kpis(one_per_line(voyages)).where(F.col("engine_efficiency").isNotNull())
+    k = with_kpis(one_per_line(voyages, ["engine_efficiency", "distance", "fuel_consumption", "CO2_emissions"]))
+    k = k.where(F.col("engine_efficiency").isNotNull())
     k = k.withColumn("band_start", (F.lit(width) * F.floor(F.col("engine_efficiency") / F.lit(width))).cast("double"))
     return k.groupBy("band_start").agg(
         F.count(F.lit(1)).alias("voyages"),

@@ -44,9 +44,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-def one_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(source_file, line_no)``, dropping copies of re-delivered files."""
-    return df.dropDuplicates(list(FILE_ORDER))
+def one_per_line(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per ``(source_file, line_no)``, dropping copies of re-delivered files.
+
+    Copies are identical rows, so with ``columns`` named this is a hash-based ``distinct`` over
+    the file position and just those columns (only they are read and shuffled). Without
+    ``columns`` every column is kept and one row per position is taken.
+    """
+    if columns is None:
+        return df.dropDuplicates(list(FILE_ORDER))
+    return df.select(*FILE_ORDER, *[c for c in columns if c not in FILE_ORDER]).distinct()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

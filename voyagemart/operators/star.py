@@ -83,12 +83,13 @@ def attach_month_id(facts: DataFrame, months: DataFrame, stored: bool = False) -
     return joined.drop("_month")
 
 
-def fuel_fact(voyages: DataFrame, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fuel_fact(voyages: DataFrame, months: DataFrame, keep: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """One graded fact row per voyage row with its month id, in the refresh layout.
 
-    ``keep`` names extra voyage columns to carry in front (for example the file position).
+    ``keep`` names extra voyage columns to carry in front (for example the file position);
+    ``stored`` says the month table is already materialised (see ``attach_month_id``).
     """
-    facts = attach_month_id(with_kpis(voyages), months)
+    facts = attach_month_id(with_kpis(voyages), months, stored=stored)
     return facts.select(*keep, *REFRESH_FACT_COLUMNS)
 
 
@@ -137,9 +138,10 @@ def build_star(voyages: DataFrame, ships: str = "distinct", keep: Sequence[str]
     refresh keeps it) or ``"first"`` (one row per ship, as the keyed daily load keeps it)."""
     if ships not in ("distinct", "first"):
         raise ValueError("ships must be 'distinct' or 'first'")
+    # Materialised once; read back from Parquet it carries its size, so Spark broadcasts it.
     months = reliable_checkpoint(month_dimension(voyages))
     ship_dim = ship_dimension_distinct(voyages) if ships == "distinct" else ship_dimension_first(voyages)
-    return Star(ship_dim, route_dimension(voyages), months, fuel_fact(voyages, months, keep))
+    return Star(ship_dim, route_dimension(voyages), months, fuel_fact(voyages, months, keep, stored=True))
 
 
 def star_join_wide(voyages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from voyagemart.operators.star import clean_measures
 
 def daily_fleet_fuel(voyages: DataFrame) -> DataFrame:
     """Per batch date: voyages, distinct ships, total fuel and total CO2 (copies once)."""
-    v = clean_measures(one_per_line(voyages))
+    v = clean_measures(one_per_line(voyages, ["batch_date", "ship_id", "fuel_consumption", "CO2_emissions"]))
     return v.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("voyages"),
         F.countDistinct("ship_id").alias("ships"),
@@ -28,7 +28,7 @@ def daily_fleet_fuel(voyages: DataFrame) -> DataFrame:
 
 def rolling_fuel(voyages: DataFrame, days: int = 7) -> DataFrame:
     """Fleet fuel per batch date and its trailing total over ``days`` calendar days."""
-    v = clean_measures(one_per_line(voyages))
+    v = clean_measures(one_per_line(voyages, ["batch_date", "fuel_consumption"]))
     per_day = v.groupBy("batch_date").agg(F.coalesce(F.sum("fuel_consumption"), F.lit(0.0)).alias("day_fuel"))
     day_no = F.datediff(F.col("batch_date"), F.lit("1970-01-01").cast("date"))
     w = Window.orderBy(day_no).rangeBetween(-(days - 1), 0)
@@ -37,7 +37,9 @@ def rolling_fuel(voyages: DataFrame, days: int = 7) -> DataFrame:
 
 def ship_daily_running_total(voyages: DataFrame) -> DataFrame:
     """Per ship and batch date: CO2 that day and the ship's running total to date."""
-    v = clean_measures(one_per_line(voyages)).where(F.col("ship_id").isNotNull())
+    v = clean_measures(one_per_line(voyages, ["ship_id", "batch_date", "CO2_emissions"])).where(
+        F.col("ship_id").isNotNull()
+    )
     per_day = v.groupBy("ship_id", "batch_date").agg(
         F.coalesce(F.sum("CO2_emissions"), F.lit(0.0)).alias("day_co2")
     )
@@ -47,7 +49,7 @@ def ship_daily_running_total(voyages: DataFrame) -> DataFrame:
 
 def ship_month_over_month(voyages: DataFrame) -> DataFrame:
     """Per ship and delivery month: fuel intensity, the previous listed month's and the change."""
-    v = clean_measures(one_per_line(voyages)).where(
+    v = clean_measures(one_per_line(voyages, ["ship_id", "batch_date", "distance", "fuel_consumption"])).where(
         F.col("ship_id").isNotNull()
         & F.col("fuel_consumption").isNotNull()
         & F.col("distance").isNotNull()
@@ -71,13 +73,13 @@ def with_lag_months(voyages: DataFrame) -> DataFrame:
 
 def late_rows(voyages: DataFrame, min_lag: int = 2) -> DataFrame:
     """Distinct lines reported ``min_lag`` or more months before their delivery month."""
-    v = with_lag_months(one_per_line(voyages.select("source_file", "line_no", "batch_date", "month")))
+    v = with_lag_months(one_per_line(voyages, ["batch_date", "month"]))
     return v.where(F.col("lag_months") >= min_lag).select("source_file", "line_no", "batch_date", "month", "lag_months")
 
 
 def late_arrival_summary(voyages: DataFrame) -> DataFrame:
     """Rows per month lag and their share of all rows with an exact month name (copies once)."""
-    v = with_lag_months(one_per_line(voyages.select("source_file", "line_no", "batch_date", "month")))
+    v = with_lag_months(one_per_line(voyages, ["batch_date", "month"]))
     per_lag = v.groupBy("lag_months").agg(F.count(F.lit(1)).alias("voyages"))
     return per_lag.select("lag_months", "voyages", (F.col("voyages") / F.sum("voyages").over(Window.partitionBy())).alias("share"))
 
