@@ -35,8 +35,17 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if v is None:
+        return (0, 0.0, "")
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        f = float(v)
+        return (1, round(f, 6) if math.isfinite(f) else f, "")
+    return (2, 0.0, str(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) and math.isfinite(v) else str(v)) for v in row)
+    return tuple(_sort_key(v) for v in row)
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:

@@ -33,6 +33,24 @@ ORACLES = {
     "daily_fleet_fuel": timeline.DAILY_FLEET_FUEL_SQL,
     "late_rows_report": timeline.LATE_ROWS_REPORT_SQL,
     "incremental_batches_to_load": incremental.BATCHES_TO_LOAD_SQL,
+    "grade_mix_by_ship_type": fleet_reports.GRADE_MIX_BY_SHIP_TYPE_SQL,
+    "route_kpi_summary": fleet_reports.ROUTE_KPI_SUMMARY_SQL,
+    "weather_fuel_effect": fleet_reports.WEATHER_FUEL_EFFECT_SQL,
+    "multi_fuel_ships": fleet_reports.MULTI_FUEL_SHIPS_SQL,
+    "emission_rollup": fleet_reports.EMISSION_ROLLUP_SQL,
+    "emission_cube": fleet_reports.EMISSION_CUBE_SQL,
+    "ship_rank_in_type": fleet_reports.SHIP_RANK_IN_TYPE_SQL,
+    "engine_efficiency_bands": fleet_reports.ENGINE_EFFICIENCY_BANDS_SQL,
+    "monthly_grade_pivot": fleet_reports.MONTHLY_GRADE_PIVOT_SQL,
+    "rolling_7day_fuel": timeline.ROLLING_7DAY_FUEL_SQL,
+    "ship_daily_running_total": timeline.SHIP_DAILY_RUNNING_TOTAL_SQL,
+    "ship_month_over_month": timeline.SHIP_MONTH_OVER_MONTH_SQL,
+    "late_arrival_summary": timeline.LATE_ARRIVAL_SUMMARY_SQL,
+    "repeated_lines_report": data_quality.REPEATED_LINES_SQL,
+    "ship_attribute_conflicts": data_quality.SHIP_ATTRIBUTE_CONFLICTS_SQL,
+    "incremental_new_routes": incremental.NEW_ROUTES_SQL,
+    "incremental_new_ships": incremental.NEW_SHIPS_SQL,
+    "incremental_new_months": incremental.NEW_MONTHS_SQL,
 }
 
 TABLES = ("voyage_records", "fleet_ships", "fleet_routes", "fleet_months", "load_ledger")

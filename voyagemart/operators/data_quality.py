@@ -142,3 +142,24 @@ UNION ALL SELECT source_file, line_no, 'negative_distance' FROM v WHERE distance
 UNION ALL SELECT source_file, line_no, 'negative_fuel' FROM v WHERE fuel_consumption < 0
 UNION ALL SELECT source_file, line_no, 'negative_co2' FROM v WHERE CO2_emissions < 0
 """
+
+REPEATED_LINES_SQL = """
+SELECT source_file, min(line_no) AS first_line_no, count(*) AS copies
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+GROUP BY source_file, ship_id, ship_type, route_id, month, distance, fuel_type, fuel_consumption,
+  CO2_emissions, weather_conditions, engine_efficiency
+HAVING count(*) >= 2
+"""
+
+SHIP_ATTRIBUTE_CONFLICTS_SQL = """
+WITH first AS (
+  SELECT ship_id, ship_type, fuel_type FROM (
+    SELECT ship_id, ship_type, fuel_type, row_number() OVER (PARTITION BY ship_id ORDER BY source_file, line_no) AS rn
+    FROM voyage_records WHERE ship_id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT f.ship_id, s.ship_type AS stored_ship_type, s.fuel_type AS stored_fuel_type,
+  f.ship_type AS voyage_ship_type, f.fuel_type AS voyage_fuel_type
+FROM first f JOIN fleet_ships s ON s.ship_id = f.ship_id
+WHERE s.ship_type IS DISTINCT FROM f.ship_type OR s.fuel_type IS DISTINCT FROM f.fuel_type
+"""

@@ -292,3 +292,95 @@ SELECT ship_type, count(*) AS n,
   quantile_cont(fuel_per_nm, 0.75) AS q75
 FROM g WHERE ship_type IS NOT NULL AND isfinite(fuel_per_nm) GROUP BY ship_type
 """
+
+_DEDUPED_KPI_ROWS_SQL = KPI_ROWS_SQL.replace(
+    "FROM voyage_records", "FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)"
+)
+
+GRADE_MIX_BY_SHIP_TYPE_SQL = _DEDUPED_KPI_ROWS_SQL + """
+SELECT ship_type, count(*) AS voyages,
+  count(*) FILTER (WHERE eff_grade = 'A') AS eff_a, count(*) FILTER (WHERE eff_grade = 'B') AS eff_b,
+  count(*) FILTER (WHERE eff_grade = 'C') AS eff_c, count(*) FILTER (WHERE co2_grade = 'A') AS co2_a,
+  count(*) FILTER (WHERE co2_grade = 'B') AS co2_b, count(*) FILTER (WHERE co2_grade = 'C') AS co2_c
+FROM g GROUP BY ship_type
+"""
+
+ROUTE_KPI_SUMMARY_SQL = _DEDUPED_KPI_ROWS_SQL + """
+SELECT route_id, count(*) AS voyages, count(DISTINCT ship_id) AS ships, sum(d) AS total_distance,
+  sum(c) AS total_co2,
+  sum(c) FILTER (WHERE c IS NOT NULL AND d > 0) / sum(d) FILTER (WHERE c IS NOT NULL AND d > 0) AS co2_intensity,
+  (count(*) FILTER (WHERE co2_grade = 'C'))::DOUBLE / count(*) AS share_co2_c
+FROM g GROUP BY route_id
+"""
+
+WEATHER_FUEL_EFFECT_SQL = _DEDUPED_KPI_ROWS_SQL + """
+SELECT weather_conditions, count(*) AS voyages, count(*) FILTER (WHERE isfinite(fuel_per_nm)) AS n_finite,
+  avg(fuel_per_nm) FILTER (WHERE isfinite(fuel_per_nm)) AS mean_fuel_per_nm,
+  quantile_cont(fuel_per_nm, 0.5) FILTER (WHERE isfinite(fuel_per_nm)) AS median_fuel_per_nm
+FROM g GROUP BY weather_conditions
+"""
+
+MULTI_FUEL_SHIPS_SQL = """
+SELECT ship_id, list_sort(list(DISTINCT fuel_type) FILTER (WHERE fuel_type IS NOT NULL)) AS fuel_types, count(*) AS voyages
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+WHERE ship_id IS NOT NULL GROUP BY ship_id
+HAVING count(DISTINCT fuel_type) >= 2
+"""
+
+EMISSION_ROLLUP_SQL = """
+SELECT CAST(2 - grouping(ship_type) - grouping(fuel_type) AS INTEGER) AS level, ship_type, fuel_type,
+  count(*) AS voyages, sum(CASE WHEN isnan(CO2_emissions) THEN NULL ELSE CO2_emissions END) AS total_co2
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+GROUP BY ROLLUP (ship_type, fuel_type)
+"""
+
+EMISSION_CUBE_SQL = """
+WITH v AS (
+  SELECT ship_type, fuel_type, CO2_emissions,
+    CASE month WHEN 'January' THEN 1 WHEN 'February' THEN 2 WHEN 'March' THEN 3 WHEN 'April' THEN 4
+      WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'July' THEN 7 WHEN 'August' THEN 8
+      WHEN 'September' THEN 9 WHEN 'October' THEN 10 WHEN 'November' THEN 11 WHEN 'December' THEN 12 END AS month_num
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+)
+SELECT CAST(grouping(ship_type, fuel_type, month_num) AS INTEGER) AS mask, ship_type, fuel_type, month_num,
+  count(*) AS voyages, sum(CASE WHEN isnan(CO2_emissions) THEN NULL ELSE CO2_emissions END) AS total_co2
+FROM v GROUP BY CUBE (ship_type, fuel_type, month_num)
+"""
+
+SHIP_RANK_IN_TYPE_SQL = """
+WITH v AS (
+  SELECT ship_type, ship_id,
+    CASE WHEN isnan(distance) THEN NULL ELSE distance END AS d,
+    CASE WHEN isnan(fuel_consumption) THEN NULL ELSE fuel_consumption END AS f
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+  WHERE ship_type IS NOT NULL AND ship_id IS NOT NULL
+), p AS (
+  SELECT ship_type, ship_id, sum(f) FILTER (WHERE f IS NOT NULL AND d > 0) / sum(d) FILTER (WHERE f IS NOT NULL AND d > 0) AS fuel_intensity
+  FROM v GROUP BY ALL
+)
+SELECT ship_type, ship_id, fuel_intensity,
+  CAST(dense_rank() OVER (PARTITION BY ship_type ORDER BY fuel_intensity) AS INTEGER) AS rank
+FROM p WHERE fuel_intensity IS NOT NULL
+"""
+
+ENGINE_EFFICIENCY_BANDS_SQL = _DEDUPED_KPI_ROWS_SQL + """
+SELECT 5 * floor(engine_efficiency / 5) AS band_start, count(*) AS voyages,
+  count(*) FILTER (WHERE isfinite(fuel_per_nm)) AS n_finite,
+  avg(fuel_per_nm) FILTER (WHERE isfinite(fuel_per_nm)) AS mean_fuel_per_nm
+FROM g WHERE engine_efficiency IS NOT NULL AND NOT isnan(engine_efficiency) GROUP BY ALL
+"""
+
+MONTHLY_GRADE_PIVOT_SQL = _DEDUPED_KPI_ROWS_SQL + """
+, m AS (
+  SELECT ship_type, co2_grade,
+    CASE month WHEN 'January' THEN 1 WHEN 'February' THEN 2 WHEN 'March' THEN 3 WHEN 'April' THEN 4
+      WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'July' THEN 7 WHEN 'August' THEN 8
+      WHEN 'September' THEN 9 WHEN 'October' THEN 10 WHEN 'November' THEN 11 WHEN 'December' THEN 12 END AS mn
+  FROM g
+)
+SELECT ship_type,
+""" + ",\n".join(
+    f"  count(*) FILTER (WHERE mn = {m} AND co2_grade = 'C') AS m{m:02d}" for m in range(1, 13)
+) + """
+FROM m WHERE mn IS NOT NULL GROUP BY ship_type
+"""

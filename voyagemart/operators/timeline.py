@@ -104,3 +104,50 @@ WITH v AS (
 SELECT source_file, line_no, batch_date, month, CAST(((month(batch_date) - m) % 12 + 12) % 12 AS INTEGER) AS lag_months
 FROM v WHERE m IS NOT NULL AND ((month(batch_date) - m) % 12 + 12) % 12 >= 2
 """
+
+ROLLING_7DAY_FUEL_SQL = """
+WITH d AS (
+  SELECT batch_date, coalesce(sum(CASE WHEN isnan(fuel_consumption) THEN NULL ELSE fuel_consumption END), 0) AS day_fuel
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records) GROUP BY batch_date
+)
+SELECT batch_date, day_fuel,
+  sum(day_fuel) OVER (ORDER BY batch_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS fuel_7d
+FROM d
+"""
+
+SHIP_DAILY_RUNNING_TOTAL_SQL = """
+WITH d AS (
+  SELECT ship_id, batch_date, coalesce(sum(CASE WHEN isnan(CO2_emissions) THEN NULL ELSE CO2_emissions END), 0) AS day_co2
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records) WHERE ship_id IS NOT NULL GROUP BY ALL
+)
+SELECT ship_id, batch_date, day_co2, sum(day_co2) OVER (PARTITION BY ship_id ORDER BY batch_date) AS running_co2 FROM d
+"""
+
+SHIP_MONTH_OVER_MONTH_SQL = """
+WITH v AS (
+  SELECT ship_id, strftime(batch_date, '%Y-%m') AS batch_month,
+    CASE WHEN isnan(distance) THEN NULL ELSE distance END AS d,
+    CASE WHEN isnan(fuel_consumption) THEN NULL ELSE fuel_consumption END AS f
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM voyage_records)
+), m AS (
+  SELECT ship_id, batch_month, sum(f) / sum(d) AS fuel_intensity
+  FROM v WHERE ship_id IS NOT NULL AND f IS NOT NULL AND d > 0 GROUP BY ALL
+)
+SELECT ship_id, batch_month, fuel_intensity,
+  lag(fuel_intensity) OVER (PARTITION BY ship_id ORDER BY batch_month) AS prev_intensity,
+  fuel_intensity - lag(fuel_intensity) OVER (PARTITION BY ship_id ORDER BY batch_month) AS change
+FROM m
+"""
+
+LATE_ARRIVAL_SUMMARY_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (source_file, line_no) batch_date,
+    CASE month WHEN 'January' THEN 1 WHEN 'February' THEN 2 WHEN 'March' THEN 3 WHEN 'April' THEN 4
+      WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'July' THEN 7 WHEN 'August' THEN 8
+      WHEN 'September' THEN 9 WHEN 'October' THEN 10 WHEN 'November' THEN 11 WHEN 'December' THEN 12 END AS m
+  FROM voyage_records
+), l AS (
+  SELECT CAST(((month(batch_date) - m) % 12 + 12) % 12 AS INTEGER) AS lag_months FROM v WHERE m IS NOT NULL
+)
+SELECT lag_months, count(*) AS voyages, count(*) / sum(count(*)) OVER () AS share FROM l GROUP BY lag_months
+"""
