@@ -110,3 +110,21 @@ def test_ratio_sign_of_zero_is_ignored(spark):
     r = star.voyage_kpi_grades(voyages_from(spark, rows)).first()
     assert r["fuel_per_nm"] == INF and r["co2_per_nm"] == -INF
     assert not math.isnan(r["fuel_per_nm"])
+
+
+def test_number_in_file_order_for_a_file_too_big_for_one_task(spark, monkeypatch):
+    rows = [(f, ln, 1, None, "S", "T", "R", "May", 1.0, "HFO", 1.0, 1.0, "Calm", 1.0) for f, ln in
+            [("b", 2), ("a", 3), ("a", 2), ("a", 2), ("c", 5), ("a", 7)]]
+    monkeypatch.setattr(star, "ROWS_PER_FILE_IN_TASK", 2)
+    got = star.number_in_file_order(voyages_from(spark, rows), start=11).select("id", "source_file", "line_no").orderBy("id").collect()
+    assert [(r[0], r[1], r[2]) for r in got] == [(11, "a", 2), (12, "a", 2), (13, "a", 3), (14, "a", 7), (15, "b", 2), (16, "c", 5)]
+
+
+def test_ship_rank_same_on_both_paths(spark, sf001, monkeypatch):
+    from voyagemart.operators import ordering
+
+    v = spark.read.parquet(f"{sf001}/voyage_records.parquet")
+    single = sorted(tuple(r) for r in fleet_reports.ship_rank_in_type(v).collect())
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    spread = sorted(tuple(r) for r in fleet_reports.ship_rank_in_type(v).collect())
+    assert single == spread and len(single) > 10

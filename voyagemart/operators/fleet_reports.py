@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyagemart.functions.kpi import is_finite, month_number, nan_to_null
-from voyagemart.operators.ordering import exact_quantiles, join_on_keys, one_per_line
+from voyagemart.operators.ordering import RunningOffsets, exact_quantiles, join_on_keys, one_per_line
+from voyagemart.session import reliable_checkpoint
 from voyagemart.operators.star import KPI_ROWS_SQL, clean_measures, with_kpis
 
 
@@ -167,13 +168,23 @@ def top_emitting_ships(voyages: DataFrame, k: int = 10) -> DataFrame:
 
 
 def ship_rank_in_type(voyages: DataFrame) -> DataFrame:
-    """Dense rank of ships within their stored ship type by fuel intensity, lowest first."""
+    """Dense rank of ships within their stored ship type by fuel intensity, lowest first.
+
+    The rank of an intensity is one more than the number of distinct intensities below it in
+    its type, from an exact running count over the distinct (type, intensity) values; a type
+    with very many ships is ranked across tasks rather than in one window partition.
+    """
     v = clean_measures(one_per_line(voyages, ["ship_type", "ship_id", "distance", "fuel_consumption"]))
     v = v.where(F.col("ship_type").isNotNull() & F.col("ship_id").isNotNull())
     pairs = v.groupBy("ship_type", "ship_id").agg(_intensity("fuel_consumption", "distance").alias("fuel_intensity"))
-    pairs = pairs.where(F.col("fuel_intensity").isNotNull())
-    w = Window.partitionBy("ship_type").orderBy("fuel_intensity")
-    return pairs.select("ship_type", "ship_id", "fuel_intensity", F.dense_rank().over(w).cast("int").alias("rank"))
+    pairs = reliable_checkpoint(pairs.where(F.col("fuel_intensity").isNotNull()))
+    levels = pairs.select("ship_type", "fuel_intensity").distinct()
+    ranked = RunningOffsets(levels, ["fuel_intensity"], groups=["ship_type"], small_rows=pairs.count()).rows
+    ranked = ranked.select(
+        F.col("ship_type").alias("_t"), F.col("fuel_intensity").alias("_i"), (F.col("_start") + 1).cast("int").alias("rank")
+    )
+    out = pairs.join(ranked, (pairs["ship_type"] == ranked["_t"]) & (pairs["fuel_intensity"] == ranked["_i"]), "inner")
+    return out.select("ship_type", "ship_id", "fuel_intensity", "rank")
 
 
 def kpi_quartiles_by_ship_type(voyages: DataFrame) -> DataFrame:

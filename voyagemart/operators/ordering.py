@@ -156,7 +156,8 @@ class RunningOffsets:
         )
 
     def _single_task(self, df: DataFrame, order_cols: list[Column], groups: Sequence[str]) -> None:
-        """Running sums by one window, for an input whose row count was checked to be small."""
+        """Running sums by one window per group, for an input whose row count was checked to be
+        small (at most ``SINGLE_TASK_ROWS`` rows in all)."""
         before = Window.partitionBy(*groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         self.rows = df.withColumn("_start", F.coalesce(F.sum("_w").over(before), F.lit(0))).drop("_w")
         self.group_totals = df.groupBy(*groups).agg(F.sum("_w").alias("n"))

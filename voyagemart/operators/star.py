@@ -93,20 +93,31 @@ def fuel_fact(voyages: DataFrame, months: DataFrame, keep: Sequence[str] = (), s
     return facts.select(*keep, *REFRESH_FACT_COLUMNS)
 
 
+# A file of at most this many rows is numbered inside one task.
+ROWS_PER_FILE_IN_TASK = 5_000_000
+
+
 def number_in_file_order(df: DataFrame, start: Column | int = 1, id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = ``start`` + position in file order (source_file, then line_no), no gaps.
 
-    Files are counted first (one row per file), their starting offsets come from an exact
-    distributed running sum, and rows are numbered within their file; the per-file window and the
-    offset join share one shuffle on ``source_file``. Copies of a line take consecutive ids.
+    Files are counted first (one row per file) and their starting offsets come from an exact
+    running sum over those counts. When every file is small enough, rows are numbered within
+    their file by a window that shares its shuffle on ``source_file`` with the offset join. A
+    file larger than ``ROWS_PER_FILE_IN_TASK`` would put too many rows in one task, so then all
+    rows are ranked by the range-partitioned running count instead. Copies of a line take
+    consecutive ids.
     """
     files = reliable_checkpoint(df.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows")))
-    n_files = files.count()
+    stats = files.agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("largest")).first()
+    n_files, largest = stats["n"], stats["largest"] or 0
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if largest > ROWS_PER_FILE_IN_TASK:
+        ranked = RunningOffsets(df, ["source_file", "line_no"]).rows
+        return ranked.withColumn(id_col, (start_col + F.col("_start")).cast("long")).drop("_start")
     file_start = RunningOffsets(files, ["source_file"], weight="_rows", small_rows=n_files).rows.select(
         F.col("source_file").alias("_file"), F.col("_start").alias("_file_start")
     )
     file_start = broadcast_if_small(file_start, n_files)
-    start_col = start if isinstance(start, Column) else F.lit(start)
     in_file = F.row_number().over(Window.partitionBy("source_file").orderBy("line_no"))
     numbered = df.withColumn("_in_file", in_file)
     joined = numbered.join(file_start, numbered["source_file"] == file_start["_file"], "inner")

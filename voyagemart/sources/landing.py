@@ -11,18 +11,20 @@ parse follows the CSV reader defaults the voyage files are written for:
 * a whole field equal to a missing-value token is NULL; other text is kept exactly.
 
 A file is rejected whole when its header lacks a required name, when a line has more fields
-than the header, or when a measure is not a decimal number. All lines of a file meet in one
-shuffle on ``file_name``; the header and the file's verdict reach every line through windows
-over that partition, so no per-file table is joined back. Files are small (one delivery each),
-so a partition never holds more than a few files' lines at once.
+than the header, or when a measure is not a decimal number. No file is ever gathered into one
+task: headers (one row per file) are joined to the lines, each file's first faulty line comes
+from a partial aggregation, and that verdict is joined back. Both per-file tables are
+broadcast when their row count is within the limit and shuffle-joined otherwise, where
+adaptive execution splits the lines of a very large file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagemart.config import MEASURE_COLUMNS, MISSING_TOKENS, VOYAGE_COLUMNS
+from voyagemart.operators.ordering import bounded_broadcast
 
 # A comma is a separator when an even number of quotes follows it on the line.
 _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -55,11 +57,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     df = lines.select("file_name", "batch_id", "line_no", text.alias("_text"))
-    per_file = Window.partitionBy("file_name")
-    kind = F.when(F.col("line_no") == 1, "header").when(F.trim("_text") == "", "blank").otherwise("data")
-    df = df.withColumn("_kind", kind).withColumn(
-        "_header", F.max(F.when(F.col("line_no") == 1, split_fields(F.col("_text")))).over(per_file)
+    required = F.array(*[F.lit(c) for c in VOYAGE_COLUMNS])
+    headers = df.where(F.col("line_no") == 1).select(
+        F.col("file_name").alias("_hfile"), split_fields(F.col("_text")).alias("_header")
+    )
+    headers = headers.withColumn(
+        "_missing", F.filter(required, lambda x: ~F.coalesce(F.array_contains(F.col("_header"), x), F.lit(False)))
     )
+    headers = bounded_broadcast(headers)
+    kind = F.when(F.col("line_no") == 1, "header").when(F.trim("_text") == "", "blank").otherwise("data")
+    df = df.withColumn("_kind", kind).join(headers, F.col("file_name") == F.col("_hfile"), "left").drop("_hfile")
     df = df.withColumn("_fields", F.when(F.col("_kind") == "data", split_fields(F.col("_text"))))
     values = {}
     for c in VOYAGE_COLUMNS:
@@ -75,13 +82,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "_bad_number": (F.col("_kind") == "data") & bad_number,
         }
     )
-    required = F.array(*[F.lit(c) for c in VOYAGE_COLUMNS])
-    missing = F.filter(required, lambda x: ~F.coalesce(F.array_contains(F.col("_header"), x), F.lit(False)))
-    fault = F.when(
-        F.col("_too_many") | F.col("_bad_number"),
-        F.struct(F.col("line_no").alias("line_no"), F.col("_too_many").alias("too_many")),
+    fault = F.struct(F.col("line_no").alias("line_no"), F.col("_too_many").alias("too_many"))
+    verdicts = bounded_broadcast(
+        df.where(F.col("_too_many") | F.col("_bad_number"))
+        .groupBy(F.col("file_name").alias("_vfile"))
+        .agg(F.min(fault).alias("_first_bad"))
     )
-    return df.withColumns({"_missing": missing, "_first_bad": F.min(fault).over(per_file)})
+    return df.join(verdicts, F.col("file_name") == F.col("_vfile"), "left").drop("_vfile")
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
