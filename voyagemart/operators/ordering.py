@@ -44,6 +44,13 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work when the input arrives in fewer
+    partitions than the cluster has cores (a few large files); otherwise leave it as read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def one_per_line(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``(source_file, line_no)``, dropping copies of re-delivered files.
 

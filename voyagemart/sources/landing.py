@@ -24,24 +24,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagemart.config import MEASURE_COLUMNS, MISSING_TOKENS, VOYAGE_COLUMNS
-from voyagemart.operators.ordering import bounded_broadcast
+from voyagemart.operators.ordering import bounded_broadcast, spread_for_cpu
+from voyagemart.session import reliable_checkpoint
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: a quoted field (doubled quotes inside) that ends at a comma
+# or the line's end, else everything up to the next comma.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 OUTPUT_COLUMNS: tuple[str, ...] = ("file_name", "line_no", *VOYAGE_COLUMNS)
 
 
-def split_fields(text: Column) -> Column:
-    """CSV fields of one line as ``array<string>``, unquoted."""
+def unquote(field: Column) -> Column:
+    """A quoted field without its quotes, a doubled quote inside it as one quote."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
 
-    def unquote(f: Column) -> Column:
-        quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+def split_fields(text: Column) -> Column:
+    """Raw CSV fields of one line as ``array<string>``; quoted fields keep their quotes.
 
-    return F.transform(F.split(text, _SEPARATOR, -1), unquote)
+    A comma is put in front of the line so that every field, the first included, is matched as
+    "comma, then field" in one left-to-right scan.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
 
 def _null_token(value: Column) -> Column:
@@ -54,12 +61,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``_kind`` ('header', 'blank' or 'data'), the voyage columns as text (tokens nulled),
     ``_too_many`` and ``_bad_number`` per data line, and per file ``_missing`` (absent required
     names, in canonical order) and ``_first_bad`` (struct of the first faulty line).
+
+    Each line is split once and only the ten bound fields are unquoted; the parsed lines are
+    materialised, so the per-file verdict and the output read them instead of parsing again.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    df = lines.select("file_name", "batch_id", "line_no", text.alias("_text"))
+    df = spread_for_cpu(lines).select("file_name", "batch_id", "line_no", text.alias("_text"))
     required = F.array(*[F.lit(c) for c in VOYAGE_COLUMNS])
     headers = df.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hfile"), split_fields(F.col("_text")).alias("_header")
+        F.col("file_name").alias("_hfile"), F.transform(split_fields(F.col("_text")), unquote).alias("_header")
     )
     headers = headers.withColumn(
         "_missing", F.filter(required, lambda x: ~F.coalesce(F.array_contains(F.col("_header"), x), F.lit(False)))
@@ -68,27 +78,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kind = F.when(F.col("line_no") == 1, "header").when(F.trim("_text") == "", "blank").otherwise("data")
     df = df.withColumn("_kind", kind).join(headers, F.col("file_name") == F.col("_hfile"), "left").drop("_hfile")
     df = df.withColumn("_fields", F.when(F.col("_kind") == "data", split_fields(F.col("_text"))))
-    values = {}
+    raw = {}
     for c in VOYAGE_COLUMNS:
         pos = F.array_position(F.col("_header"), F.lit(c))
-        values[c] = _null_token(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))))
-    df = df.withColumns(values)
+        raw[f"_raw_{c}"] = F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
+    # Staged projections: each step reads the previous step's columns, so no expression is
+    # copied into its consumers and the generated code stays small.
+    df = df.withColumns({**raw, "_n_fields": F.size("_fields")})
+    df = df.withColumns({f"_uq_{c}": unquote(F.col(f"_raw_{c}")) for c in VOYAGE_COLUMNS})
+    df = df.withColumns({c: _null_token(F.col(f"_uq_{c}")) for c in VOYAGE_COLUMNS})
     bad_number = F.lit(False)
     for c in MEASURE_COLUMNS:
         bad_number = bad_number | (F.col(c).isNotNull() & ~F.col(c).rlike(_DECIMAL))
     df = df.withColumns(
         {
-            "_too_many": (F.col("_kind") == "data") & (F.size("_fields") > F.size("_header")),
+            "_too_many": (F.col("_kind") == "data") & (F.col("_n_fields") > F.size("_header")),
             "_bad_number": (F.col("_kind") == "data") & bad_number,
         }
     )
+    parsed = reliable_checkpoint(
+        df.select("file_name", "batch_id", "line_no", "_kind", "_missing", *VOYAGE_COLUMNS, "_too_many", "_bad_number")
+    )
     fault = F.struct(F.col("line_no").alias("line_no"), F.col("_too_many").alias("too_many"))
     verdicts = bounded_broadcast(
-        df.where(F.col("_too_many") | F.col("_bad_number"))
+        parsed.where(F.col("_too_many") | F.col("_bad_number"))
         .groupBy(F.col("file_name").alias("_vfile"))
         .agg(F.min(fault).alias("_first_bad"))
     )
-    return df.join(verdicts, F.col("file_name") == F.col("_vfile"), "left").drop("_vfile")
+    return parsed.join(verdicts, F.col("file_name") == F.col("_vfile"), "left").drop("_vfile")
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
