@@ -20,6 +20,7 @@ ORACLES = {
     "row_count": profile.ROW_COUNT_SQL,
     "describe_columns": profile.DESCRIBE_COLUMNS_SQL,
     "mean_kpi_by_fuel_type": fleet_reports.MEAN_KPI_BY_FUEL_TYPE_SQL,
+    "mean_kpi_by_ship_type": fleet_reports.MEAN_KPI_BY_SHIP_TYPE_SQL,
     "grade_counts": fleet_reports.GRADE_COUNTS_SQL,
     "ship_kpi_summary": fleet_reports.SHIP_KPI_SUMMARY_SQL,
     "top_emitting_ships": fleet_reports.TOP_EMITTING_SHIPS_SQL,

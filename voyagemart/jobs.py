@@ -92,6 +92,10 @@ def mean_kpi_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_reports.mean_kpi_by_fuel_type(_voyages(spark, data_dir))
 
 
+def mean_kpi_by_ship_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_reports.mean_kpi_by_ship_type(_voyages(spark, data_dir))
+
+
 def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_reports.grade_counts(_voyages(spark, data_dir))
 

@@ -21,14 +21,24 @@ def _null_nan(c):
     return nan_to_null(c)
 
 
-def mean_kpi_by_fuel_type(voyages: DataFrame) -> DataFrame:
-    """Unweighted mean fuel and CO2 per nautical mile per non-null fuel type (a mean of ratios)."""
-    k = with_kpis(voyages).where(F.col("fuel_type").isNotNull())
-    out = k.groupBy("fuel_type").agg(
+def mean_kpis(voyages: DataFrame, key: str) -> DataFrame:
+    """Unweighted mean fuel and CO2 per nautical mile per non-null ``key`` value (a mean of
+    ratios, every row counted); infinities take part and +inf with -inf gives NULL."""
+    k = with_kpis(voyages).where(F.col(key).isNotNull())
+    return k.groupBy(key).agg(
         _null_nan(F.avg("fuel_per_nm")).alias("mean_fuel_per_nm"),
         _null_nan(F.avg("co2_per_nm")).alias("mean_co2_per_nm"),
     )
-    return out
+
+
+def mean_kpi_by_fuel_type(voyages: DataFrame) -> DataFrame:
+    """Compare fuel types: mean fuel and CO2 per nautical mile per stored fuel type."""
+    return mean_kpis(voyages, "fuel_type")
+
+
+def mean_kpi_by_ship_type(voyages: DataFrame) -> DataFrame:
+    """Compare ship types: mean fuel and CO2 per nautical mile per stored ship type."""
+    return mean_kpis(voyages, "ship_type")
 
 
 def grade_counts(voyages: DataFrame) -> DataFrame:
@@ -267,6 +277,8 @@ SELECT fuel_type,
 FROM g WHERE fuel_type IS NOT NULL GROUP BY fuel_type
 """
 
+MEAN_KPI_BY_SHIP_TYPE_SQL = MEAN_KPI_BY_FUEL_TYPE_SQL.replace("fuel_type", "ship_type")
+
 GRADE_COUNTS_SQL = KPI_ROWS_SQL + """
 SELECT eff_grade, co2_grade, count(*) AS voyages FROM g GROUP BY ALL
 """
