@@ -54,12 +54,12 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 def one_per_line(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``(source_file, line_no)``, dropping copies of re-delivered files.
 
-    Copies are identical rows, so with ``columns`` named this is a hash-based ``distinct`` over
-    the file position and just those columns (only they are read and shuffled). Without
-    ``columns`` every column is kept and one row per position is taken.
+    Copies are identical rows, so this is a hash-based ``distinct`` over the file position and
+    ``columns`` (all columns when not named); naming the columns a report needs means only
+    those are read and shuffled.
     """
     if columns is None:
-        return df.dropDuplicates(list(FILE_ORDER))
+        return df.distinct()
     return df.select(*FILE_ORDER, *[c for c in columns if c not in FILE_ORDER]).distinct()
 
 
