@@ -73,3 +73,11 @@ def test_keep_first_and_numbering_with_null_keys(spark):
     assert first == {None: "y", "k": "z"}
     ids = {r["key"]: r["id"] for r in number_by_first_appearance(df, "key", "id", start=10).collect()}
     assert ids == {"k": 10, None: 11}
+
+
+def test_exact_quantiles_of_no_values(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
+    rows = exact_quantiles(df, "v", [0.5], tiebreak=["id"]).collect()
+    assert [(r["n"], r["q0"]) for r in rows] == [(0, None)]
+    grouped = spark.createDataFrame([("a", None)], "g string, v double")
+    assert exact_quantiles(grouped, "v", [0.5], ["g"]).count() == 0

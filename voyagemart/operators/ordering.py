@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voyagemart.session import reliable_checkpoint
+from voyagemart.session import materialise_counted, reliable_checkpoint
 from voyagemart.config import BROADCAST_ROW_LIMIT
 
 FILE_ORDER: tuple[str, str] = ("source_file", "line_no")
@@ -66,8 +66,8 @@ def one_per_line(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialise a derived lookup once and mark it for broadcast only when its row count is
     within ``max_rows``; a larger one is left to a shuffle join (with adaptive skew splits)."""
-    materialised = reliable_checkpoint(df)
-    return broadcast_if_small(materialised, materialised.count(), max_rows)
+    materialised, rows = materialise_counted(df)
+    return broadcast_if_small(materialised, rows, max_rows)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -205,12 +205,11 @@ def exact_quantiles(
     names = list(names or [f"q{i}" for i in range(len(fractions))])
     tb = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(0).cast("long")
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"), tb.alias("_tb"))
-    sizes = reliable_checkpoint(vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
-    n_groups = sizes.count()
+    sizes, n_groups = materialise_counted(vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
     big = sizes.where(F.col("n") > sort_in_task_values)
-    n_big = big.count()
+    n_big = big.count() if n_groups else 0
     parts = []
-    if n_big < n_groups:
+    if n_big == 0 or n_big < n_groups:
         small_vals = vals
         if n_big:
             small_keys = sizes.where(F.col("n") <= sort_in_task_values).select(*groups)
@@ -231,8 +230,9 @@ def _sorted_quantiles(vals: DataFrame, fractions: Sequence[float], groups: Seque
     cols = []
     for p, name in zip(fractions, names):
         h = F.lit(float(p)) * (F.col("n") - 1)
-        lo_value = F.element_at("_s", (F.floor(h) + 1).cast("int"))
-        hi_value = F.element_at("_s", (F.ceil(h) + 1).cast("int"))
+        has_values = F.col("n") > 0
+        lo_value = F.when(has_values, F.element_at(F.col("_s"), (F.floor(h) + 1).cast("int")))
+        hi_value = F.when(has_values, F.element_at(F.col("_s"), (F.ceil(h) + 1).cast("int")))
         cols.append(_interpolated(lo_value, hi_value, h).alias(name))
     return per_group.select(*groups, "n", *cols)
 

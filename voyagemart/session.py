@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings recommended for the voyage jobs at scale: adaptive re-planning with skew-join splits,
 # Arrow for the few pandas hand-offs, UTC timestamps and a disk-backed state store for streams.
@@ -68,6 +69,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``reliable_checkpoint`` that also returns the row count, observed while writing, so
+    counting costs no extra job."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/voyagemart/materialised/{uuid.uuid4().hex}"
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/voyagemart/{name}-{uuid.uuid4().hex}"
