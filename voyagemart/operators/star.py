@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voyagemart.session import reliable_checkpoint
+from voyagemart.session import materialise_counted, reliable_checkpoint
 from voyagemart.config import MEASURE_COLUMNS, REFRESH_FACT_COLUMNS
 from voyagemart.functions.kpi import co2_grade, eff_grade, month_number, nan_to_null, ratio
 from voyagemart.operators.ordering import (
@@ -107,9 +107,10 @@ def number_in_file_order(df: DataFrame, start: Column | int = 1, id_col: str = "
     rows are ranked by the range-partitioned running count instead. Copies of a line take
     consecutive ids.
     """
-    files = reliable_checkpoint(df.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows")))
-    stats = files.agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("largest")).first()
-    n_files, largest = stats["n"], stats["largest"] or 0
+    files, n_files, stats = materialise_counted(
+        df.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows")), largest=F.max("_rows")
+    )
+    largest = stats["largest"] or 0
     start_col = start if isinstance(start, Column) else F.lit(start)
     if largest > ROWS_PER_FILE_IN_TASK:
         ranked = RunningOffsets(df, ["source_file", "line_no"]).rows

@@ -69,14 +69,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
+def materialise_counted(df: DataFrame, **metrics) -> tuple[DataFrame, int] | tuple[DataFrame, int, dict]:
     """``reliable_checkpoint`` that also returns the row count, observed while writing, so
-    counting costs no extra job."""
+    counting costs no extra job. Extra named aggregate ``metrics`` over ``df`` are observed in
+    the same pass and returned as a third element."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/voyagemart/materialised/{uuid.uuid4().hex}"
     seen = Observation(f"rows-{uuid.uuid4().hex}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+    extra = [m.alias(name) for name, m in metrics.items()]
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *extra).write.parquet(path)
+    values = seen.get
+    out = spark.read.schema(df.schema).parquet(path)
+    if metrics:
+        return out, int(values["rows"]), {name: values[name] for name in metrics}
+    return out, int(values["rows"])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
