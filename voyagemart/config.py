@@ -41,7 +41,7 @@ VOYAGE_COLUMNS: tuple[str, ...] = (
 MEASURE_COLUMNS: tuple[str, ...] = ("distance", "fuel_consumption", "CO2_emissions", "engine_efficiency")
 TEXT_COLUMNS: tuple[str, ...] = tuple(c for c in VOYAGE_COLUMNS if c not in MEASURE_COLUMNS)
 
-# Whole-field tokens that a CSV reader with pandas defaults treats as missing (the empty string too).
+# Whole-field tokens read as missing values: the usual CSV-reader default set, the empty string too.
 MISSING_TOKENS: tuple[str, ...] = (
     "",
     "#N/A",
