@@ -14,7 +14,8 @@ VOYAGE_SCHEMA = (
     "CO2_emissions double, weather_conditions string, engine_efficiency double"
 )
 
-# Boundary rows: exact thresholds, a repeated row, division by zero, 0/0, a missing distance.
+# Made-up boundary rows for the tests: exact thresholds, a repeated row, division by zero, 0/0,
+# a missing distance.
 # (line_no, ship_id, fuel_type, month, distance, fuel_consumption, CO2_emissions)
 EDGE = [
     (2, "S1", "HFO", "March", 1.0, 21.0, 58.5),

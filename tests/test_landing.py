@@ -16,6 +16,7 @@ def _lines(spark, files: dict[str, list[str]]):
     return spark.createDataFrame(rows, "file_name string, batch_id long, line_no long, line string")
 
 
+# Made-up landing files for the test; several lines are deliberately broken.
 FILES = {
     "ok.csv": [
         HEADER + "\r",
