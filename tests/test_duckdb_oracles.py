@@ -34,6 +34,13 @@ ORACLES = {
     "daily_fleet_fuel": timeline.DAILY_FLEET_FUEL_SQL,
     "late_rows_report": timeline.LATE_ROWS_REPORT_SQL,
     "incremental_batches_to_load": incremental.BATCHES_TO_LOAD_SQL,
+    "null_counts": profile.NULL_COUNTS_SQL,
+    "head_rows": profile.HEAD_ROWS_SQL,
+    "primary_key_check": checks.PRIMARY_KEY_CHECK_SQL,
+    "text_variant_groups": data_quality.TEXT_VARIANT_GROUPS_SQL,
+    "grade_threshold_calibration": fleet_reports.GRADE_THRESHOLD_CALIBRATION_SQL,
+    "full_refresh_star": star.FULL_REFRESH_FACT_SQL,
+    "star_join_wide": star.STAR_JOIN_WIDE_SQL,
     "grade_mix_by_ship_type": fleet_reports.GRADE_MIX_BY_SHIP_TYPE_SQL,
     "route_kpi_summary": fleet_reports.ROUTE_KPI_SUMMARY_SQL,
     "weather_fuel_effect": fleet_reports.WEATHER_FUEL_EFFECT_SQL,

@@ -163,3 +163,15 @@ SELECT f.ship_id, s.ship_type AS stored_ship_type, s.fuel_type AS stored_fuel_ty
 FROM first f JOIN fleet_ships s ON s.ship_id = f.ship_id
 WHERE s.ship_type IS DISTINCT FROM f.ship_type OR s.fuel_type IS DISTINCT FROM f.fuel_type
 """
+
+TEXT_VARIANT_GROUPS_SQL = """
+WITH long AS (
+  SELECT column_name, value FROM (
+    UNPIVOT (SELECT ship_type, fuel_type, weather_conditions FROM voyage_records)
+    ON ship_type, fuel_type, weather_conditions INTO NAME column_name VALUE value
+  )
+)
+SELECT column_name, lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS normalized,
+  list_sort(list(DISTINCT value)) AS variants, count(*) AS voyages
+FROM long GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2
+"""

@@ -407,3 +407,16 @@ SELECT ship_type,
 ) + """
 FROM m WHERE mn IS NOT NULL GROUP BY ship_type
 """
+
+GRADE_THRESHOLD_CALIBRATION_SQL = KPI_ROWS_SQL + """
+, long AS (
+  SELECT 'fuel_per_nm' AS kpi, fuel_per_nm AS value, 21.1e0 AS low, 34.2e0 AS high FROM g
+  UNION ALL SELECT 'co2_per_nm', co2_per_nm, 58.6e0, 95.0e0 FROM g
+)
+SELECT kpi, count(*) AS n, quantile_cont(value, 1.0 / 3) AS cut_1, quantile_cont(value, 2.0 / 3) AS cut_2,
+  any_value(low) AS low, any_value(high) AS high,
+  (count(*) FILTER (WHERE value < low))::DOUBLE / count(*) AS share_a,
+  (count(*) FILTER (WHERE value >= low AND value < high))::DOUBLE / count(*) AS share_b,
+  (count(*) FILTER (WHERE value >= high))::DOUBLE / count(*) AS share_c
+FROM long WHERE isfinite(value) AND value > 0 GROUP BY kpi
+"""

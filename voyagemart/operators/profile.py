@@ -123,3 +123,17 @@ SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS
   max(value) AS max
 FROM long GROUP BY column_name
 """
+
+_VOYAGE_RECORD_COLUMNS = (
+    ("source_file", False), ("line_no", False), ("batch_id", False), ("batch_date", False), ("ship_id", False),
+    ("ship_type", False), ("route_id", False), ("month", False), ("distance", True), ("fuel_type", False),
+    ("fuel_consumption", True), ("CO2_emissions", True), ("weather_conditions", False), ("engine_efficiency", True),
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if floating else ''}) AS null_count "
+    "FROM voyage_records"
+    for c, floating in _VOYAGE_RECORD_COLUMNS
+)
+
+HEAD_ROWS_SQL = "SELECT * FROM voyage_records ORDER BY source_file, line_no LIMIT 5"

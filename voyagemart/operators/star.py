@@ -275,3 +275,37 @@ FACT_SERIAL_IDS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) AS BIGINT) AS id, source_file, line_no
 FROM voyage_records
 """
+
+FULL_REFRESH_FACT_SQL = KPI_ROWS_SQL + """
+, firsts AS (
+  SELECT month, min(struct_pack(s := source_file, l := line_no)) AS first_pos FROM voyage_records GROUP BY month
+), months AS (
+  SELECT month, CAST(row_number() OVER (ORDER BY first_pos.s, first_pos.l) AS INTEGER) AS month_id FROM firsts
+)
+SELECT ship_id, route_id, d AS distance, f AS fuel_consumption, c AS CO2_emissions, weather_conditions,
+  CASE WHEN isnan(engine_efficiency) THEN NULL ELSE engine_efficiency END AS engine_efficiency,
+  fuel_per_nm, co2_per_nm, eff_grade, co2_grade, m.month_id
+FROM g LEFT JOIN months m ON g.month IS NOT DISTINCT FROM m.month
+"""
+
+STAR_JOIN_WIDE_SQL = KPI_ROWS_SQL + """
+, firsts AS (
+  SELECT month, min(struct_pack(s := source_file, l := line_no)) AS first_pos FROM voyage_records GROUP BY month
+), months AS (
+  SELECT month, CAST(row_number() OVER (ORDER BY first_pos.s, first_pos.l) AS INTEGER) AS month_id,
+    CASE month WHEN 'January' THEN 1 WHEN 'February' THEN 2 WHEN 'March' THEN 3 WHEN 'April' THEN 4
+      WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'July' THEN 7 WHEN 'August' THEN 8
+      WHEN 'September' THEN 9 WHEN 'October' THEN 10 WHEN 'November' THEN 11 WHEN 'December' THEN 12 END AS month_num
+  FROM firsts
+), ships AS (
+  SELECT ship_id, ship_type, fuel_type FROM (
+    SELECT ship_id, ship_type, fuel_type, row_number() OVER (PARTITION BY ship_id ORDER BY source_file, line_no) AS rn
+    FROM voyage_records
+  ) WHERE rn = 1
+)
+SELECT g.source_file, g.line_no, g.ship_id, s.ship_type, s.fuel_type, g.route_id, m.month_id, m.month, m.month_num,
+  g.d AS distance, g.f AS fuel_consumption, g.c AS CO2_emissions, g.fuel_per_nm, g.co2_per_nm, g.eff_grade, g.co2_grade
+FROM g
+LEFT JOIN ships s ON g.ship_id IS NOT DISTINCT FROM s.ship_id
+LEFT JOIN months m ON g.month IS NOT DISTINCT FROM m.month
+"""
