@@ -19,6 +19,7 @@ ORACLES = {
     "fact_serial_ids": star.FACT_SERIAL_IDS_SQL,
     "row_count": profile.ROW_COUNT_SQL,
     "describe_columns": profile.DESCRIBE_COLUMNS_SQL,
+    "describe_with_kpis": profile.DESCRIBE_WITH_KPIS_SQL,
     "mean_kpi_by_fuel_type": fleet_reports.MEAN_KPI_BY_FUEL_TYPE_SQL,
     "mean_kpi_by_ship_type": fleet_reports.MEAN_KPI_BY_SHIP_TYPE_SQL,
     "grade_counts": fleet_reports.GRADE_COUNTS_SQL,

@@ -137,3 +137,37 @@ NULL_COUNTS_SQL = "\nUNION ALL\n".join(
 )
 
 HEAD_ROWS_SQL = "SELECT * FROM voyage_records ORDER BY source_file, line_no LIMIT 5"
+
+DESCRIBE_WITH_KPIS_SQL = """
+WITH v AS (
+  SELECT
+    CASE WHEN isnan(distance) THEN NULL ELSE distance END AS distance,
+    CASE WHEN isnan(fuel_consumption) THEN NULL ELSE fuel_consumption END AS fuel_consumption,
+    CASE WHEN isnan(CO2_emissions) THEN NULL ELSE CO2_emissions END AS CO2_emissions,
+    CASE WHEN isnan(engine_efficiency) THEN NULL ELSE engine_efficiency END AS engine_efficiency
+  FROM voyage_records
+), k AS (
+  SELECT *,
+    CASE WHEN fuel_consumption IS NULL OR distance IS NULL THEN NULL
+         WHEN distance = 0 THEN CASE WHEN fuel_consumption > 0 THEN 'inf'::DOUBLE WHEN fuel_consumption < 0 THEN '-inf'::DOUBLE END
+         ELSE fuel_consumption / distance END AS fuel_per_nm,
+    CASE WHEN CO2_emissions IS NULL OR distance IS NULL THEN NULL
+         WHEN distance = 0 THEN CASE WHEN CO2_emissions > 0 THEN 'inf'::DOUBLE WHEN CO2_emissions < 0 THEN '-inf'::DOUBLE END
+         ELSE CO2_emissions / distance END AS co2_per_nm
+  FROM v
+), long AS (
+  SELECT name AS column_name, value
+  FROM (UNPIVOT k ON distance, fuel_consumption, CO2_emissions, engine_efficiency, fuel_per_nm, co2_per_nm
+        INTO NAME name VALUE value)
+), stats AS (
+  SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
+    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+    max(value) AS max
+  FROM long GROUP BY column_name
+)
+SELECT column_name, n,
+  CASE WHEN isnan(mean) THEN NULL ELSE mean END AS mean, CASE WHEN isnan(sd) THEN NULL ELSE sd END AS sd,
+  min, CASE WHEN isnan(q25) THEN NULL ELSE q25 END AS q25, CASE WHEN isnan(q50) THEN NULL ELSE q50 END AS q50,
+  CASE WHEN isnan(q75) THEN NULL ELSE q75 END AS q75, max
+FROM stats
+"""
