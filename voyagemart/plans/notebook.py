@@ -31,18 +31,17 @@ def profile_and_load(voyages: DataFrame, warehouse: Warehouse) -> DataFrame:
     same cache.
     """
     voyages = voyages.persist()
+    stats = ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"]
     try:
+        # The measures do not change when the KPIs are added, so one pass over all six columns
+        # gives both the profile before and the one after.
+        described = profile.describe(with_kpis(voyages), (*MEASURE_COLUMNS, "fuel_per_nm", "co2_per_nm"))
+        is_measure = F.col("column_name").isin(*MEASURE_COLUMNS)
         parts = [
             _long(profile.row_count(voyages).withColumn("_item", F.lit(None)), "rows", "_item", ["rows"]),
             _long(profile.null_counts(voyages), "null_counts", "column_name", ["null_count"]),
-            _long(
-                profile.describe(voyages, MEASURE_COLUMNS),
-                "describe", "column_name", ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"],
-            ),
-            _long(
-                profile.describe(with_kpis(voyages), ("fuel_per_nm", "co2_per_nm")),
-                "describe_kpis", "column_name", ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"],
-            ),
+            _long(described.where(is_measure), "describe", "column_name", stats),
+            _long(described.where(~is_measure), "describe_kpis", "column_name", stats),
             _long(
                 fleet_reports.mean_kpi_by_fuel_type(voyages),
                 "mean_by_fuel_type", "fuel_type", ["mean_fuel_per_nm", "mean_co2_per_nm"],
