@@ -133,7 +133,7 @@ def corpus_references(docs: DataFrame, rules: Rules = Rules()) -> References:
     shuffled; only the common words of at most ``max_languages`` languages reach the driver."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wa.slices(batches, most=4 * wa.SLICE_BYTES):
+        for batch in wa.slices(batches, most=2 * wa.SLICE_BYTES):
             data, offsets = wa.text_bytes(batch.column("text"))
             words = wa.split_words(data, offsets)
             counts = base_measures(data, offsets, words)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 IS_WHITE = np.zeros(256, bool)
 IS_WHITE[[0x20, *range(0x09, 0x0E)]] = True

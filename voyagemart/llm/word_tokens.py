@@ -26,7 +26,7 @@ KIND[ord("'")] = 3
 CUTS = np.array([[0, 1, 1, 0], [1, 1, 1, 0], [1, 1, 0, 0], [0, 0, 0, 0]], bool)
 #: Special tokens are found in raw text before it is cut, so texts that hold one are encoded whole.
 SPECIAL = "<|"
-MAX_CACHED = 1_000_000
+MAX_CACHED = 600_000
 
 
 class WordTokens:
