@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voyagemart.llm import exact_dedup, near_dedup, packing, quality_rules, source_mix
+from voyagemart.llm import exact_dedup, near_dedup, packing, personal_data, quality_rules, source_mix, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal documents and the one of each group that stays."""
     return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each line of each document."""
+    return token_counts.section_token_counts(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document by a grammar learned from the labels."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.toxicity_scores(docs, toxicity.learn_grammar(docs, _table(spark, data_dir, "labels")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of archives that hold each payload of the pages once."""
+    return warc.archived_pages(_table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, and terms that disclose it."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
