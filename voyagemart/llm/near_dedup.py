@@ -1,13 +1,14 @@
 """Near-duplicate documents by MinHash.
 
-A document is the set of its five-word shingles. 128 universal hash functions give each set its
+A document is the set of its five-word shingles. Universal hash functions give each set its
 minima; documents that share a band of four minima become candidates, their one-bit signatures
 discard most false ones, and the full sets confirm the rest. Links form groups by connected
 components.
 
-Large groups never become all pairs. Documents with equal sets are one node. Within a band every
-document is compared with one pivot first, and after each round only bands that still hold
-several components go on; what remains outside a band's main component is then compared with the
+Large groups never become all pairs. Documents with equal sets are one node. Within a
+band every document is compared with one pivot first, and after each round only bands that still
+hold several components go on. Documents with too many shingles that no other component has can't
+link to one and drop out. What remains outside a band's main component is then compared with the
 whole band, so no link between components is missed.
 """
 
@@ -29,17 +30,19 @@ from voyagemart.session import materialise_counted, reliable_checkpoint
 SHINGLE_WORDS = 5
 #: Bands of minima; two sets of similarity s share none with probability (1 - s^4)^32, 5e-6 at 0.75.
 BANDS, BAND_ROWS = 32, 4
-N_HASHES = BANDS * BAND_ROWS
-#: Of 128 signature bits, sets of similarity 0.75 differ in 16 on average with deviation 3.7.
-MAX_DIFFERENT_BITS = 36
-PIVOT_ROUNDS = 3
+#: Signature bits, one for each hash function; the first of them also make the bands. Sets of
+#: similarity 0.75 differ in 64 bits on average with deviation 7.5, those of 0.5 in 128.
+N_HASHES = 512
+MAX_DIFFERENT_BITS = 96
+BITS = [f"bits_{k}" for k in range(N_HASHES // 64)]
+PIVOT_ROUNDS = 2
 
 _random = np.random.default_rng(20)
 WORD_FACTORS = _random.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 HASH_FACTORS = _random.integers(0, 2**31, N_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 HASH_SHIFTS = _random.integers(0, 2**32, N_HASHES, dtype=np.uint32)
 
-SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bits_a bigint, bits_b bigint, bands array<bigint>"
+SKETCH = ", ".join(["doc_id bigint", "n_shingles bigint", "set_a bigint", "set_b bigint", *(f"{x} bigint" for x in BITS), "bands array<bigint>"])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(n)
         starts = (np.cumsum(n) - n)[full]
         # Equal sets have equal sums; two sums of 64 bits tell different sets apart.
-        sums, bits = np.zeros((2, batch.num_rows), np.uint64), np.zeros((2, batch.num_rows), np.int64)
+        sums, bits = np.zeros((2, batch.num_rows), np.uint64), np.zeros((len(BITS), batch.num_rows), np.int64)
         bands = np.zeros((len(full), BANDS), np.int64)
         if len(full):
             sums[0][full] = np.add.reduceat(shingles, starts)
@@ -95,7 +98,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits[:, full] = np.packbits(bit.astype(bool), axis=1).view(np.int64).T
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape)
             for k in range(BAND_ROWS):
-                band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + least[:, k::BAND_ROWS])
+                band = _mixed(band * np.uint64(0x9E3779B97F4A7C15) + least[:, k : BANDS * BAND_ROWS : BAND_ROWS])
             bands = band.view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((n > 0) * BANDS)]), pa.int32()), pa.array(bands.ravel()))
         yield pa.record_batch([batch.column("doc_id"), pa.array(n), *(pa.array(x.view(np.int64)) for x in sums), *(pa.array(x) for x in bits), lists], names)
@@ -116,11 +119,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("union")).where(F.lit(100) * F.col("shared") >= F.lit(percent) * F.col("union")).select("a", "b")
 
 
-def _alike(entries: DataFrame, others: DataFrame) -> DataFrame:
-    """Distinct pairs of one band, different components and similar signatures."""
-    other = others.select("band", *(F.col(x).alias(f"other_{x}") for x in ("id", "component", "bits_a", "bits_b")))
-    different = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in ("bits_a", "bits_b"))
-    pairs = entries.join(other, "band").where((F.col("component") != F.col("other_component")) & (different <= MAX_DIFFERENT_BITS))
+def _alike(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of one band with different components and similar signatures, of which
+    neither set has too many shingles of its own to share ``percent`` of the union."""
+    other = others.select("band", *(F.col(x).alias(f"other_{x}") for x in ("id", "component", "n_shingles", "n_shared", *BITS)))
+    different = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in BITS)
+    possible = (100 + percent) * F.least("n_shared", "other_n_shared") >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))
+    pairs = entries.join(other, "band").where((F.col("component") != F.col("other_component")) & possible & (different <= MAX_DIFFERENT_BITS))
     return pairs.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
 
 
@@ -134,6 +139,17 @@ def _open_entries(entries: DataFrame, components: DataFrame | None) -> tuple[Dat
     return materialise_counted(now.join(several, "band"))
 
 
+def _linkable(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Entries with n_shared, how many of a set's shingles other components have as well. No link
+    between components can cover more, which rules out most documents that only have a common
+    passage or form letter."""
+    members = reliable_checkpoint(entries.select("id", "component").distinct())
+    shingles = members.join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
+    shared = shingles.join(reliable_checkpoint(common), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("n_shared"))
+    return reliable_checkpoint(entries.drop("n_shared").join(reliable_checkpoint(shared), "id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")))
+
+
 def similar_links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links between different shingle sets that join all sets connected by similar pairs.
     ``nodes`` has one sketch for each set."""
@@ -141,10 +157,10 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     shared = reliable_checkpoint(entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
     entries = reliable_checkpoint(entries.join(shared, "band").select("band", F.col("doc_id").alias("id")))
     ids = reliable_checkpoint(entries.select("id").distinct())
-    bits = nodes.select(F.col("doc_id").alias("id"), "bits_a", "bits_b")
-    entries = entries.join(bits, "id")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = reliable_checkpoint(wa.map_batches(texts.join(ids, F.col("doc_id") == F.col("id"), "left_semi"), _sets, "id bigint, shingles array<bigint>"))
+    signs = nodes.select(F.col("doc_id").alias("id"), "n_shingles", F.col("n_shingles").alias("n_shared"), *BITS)
+    entries = entries.join(signs, "id")
     links, components = None, None
     for k in range(PIVOT_ROUNDS + 1):
         entries, left = _open_entries(entries, components)
@@ -153,12 +169,13 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         if k < PIVOT_ROUNDS:
             # The first pivot is the smallest id, which is the same one in many bands.
             order = F.xxhash64("id", F.lit(k)) if k else F.col("id")
-            others = reliable_checkpoint(entries.groupBy("band").agg(F.min_by(F.struct("id", "component", "bits_a", "bits_b"), order).alias("pivot")).select("band", "pivot.*"))
-            pairs = _alike(entries, others)
+            others = reliable_checkpoint(entries.groupBy("band").agg(F.min_by(F.struct("id", "component", "n_shingles", "n_shared", *BITS), order).alias("pivot")).select("band", "pivot.*"))
+            pairs = _alike(entries, others, percent)
         else:
+            entries = _linkable(entries, sets, percent)
             size = entries.groupBy("band", "component").agg(F.count("*").alias("n"))
             main = reliable_checkpoint(size.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-            pairs = _alike(entries.join(main, "band").where("component <> main").drop("main"), entries)
+            pairs = _alike(entries.join(main, "band").where("component <> main").drop("main"), entries, percent)
         found = reliable_checkpoint(confirmed(reliable_checkpoint(pairs), sets, percent))
         links = found if links is None else links.unionByName(found)
         components = reliable_checkpoint(connected_components(links))
