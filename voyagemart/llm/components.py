@@ -33,7 +33,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b) between ids: each linked node with its component's smallest node, as
-    columns node and component. Nodes without links have no row; loops and nulls are ignored."""
+    columns node and component. Smallest nodes themselves and nodes without links have no row;
+    loops and nulls are ignored."""
     links = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
     state = F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))
     links, count, seen = materialise_counted(links, state=state)

@@ -82,7 +82,8 @@ def train_forest(labelled: DataFrame, most: int = MAX_TRAINING_FINDINGS) -> Pipe
     rows = reliable_checkpoint(rows.orderBy("_order").limit(most).drop("_order"))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=20, maxDepth=6, seed=7)
-    return PipelineModel([vector, forest.fit(vector.transform(rows))])
+    # A fitted forest holds a training summary that tasks can't receive; its copy doesn't.
+    return PipelineModel([vector, forest.fit(vector.transform(rows)).copy()])
 
 
 def scan_secrets(docs: DataFrame, labels: DataFrame) -> DataFrame:
