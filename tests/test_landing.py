@@ -77,3 +77,14 @@ def test_read_csv_files_round_trip(spark, scratch):
     accepted = landing.ingest_lines(lines)
     assert accepted.count() == 5
     assert landing.quarantine_lines(lines).count() == 4
+
+
+def test_long_quoted_field_and_both_tables(spark, scratch):
+    # Made up for the test: a remark of 100,000 characters with a comma and a doubled quote.
+    remark = "x" * 50_000 + ', ""' + "y" * 50_000
+    header = "ship_id,ship_type,route_id,month,distance,fuel_type,fuel_consumption,CO2_emissions,weather_conditions,engine_efficiency"
+    rows = [("a.csv", 1, 1, header), ("a.csv", 1, 2, f'S,T,R,May,1,HFO,2,3,"{remark}",4'), ("b.csv", 2, 1, "ship_id")]
+    lines = spark.createDataFrame(rows, "file_name string, batch_id bigint, line_no bigint, line string")
+    got = landing.store_lines(lines, f"{scratch}/rows", f"{scratch}/quarantine").collect()
+    assert [r["weather_conditions"] for r in got] == [remark.replace('""', '"')]
+    assert [r["file_name"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["b.csv"]

@@ -30,11 +30,12 @@ def test_kpis_and_grades_on_boundaries(spark):
 
 
 def test_grades_same_with_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     try:
         grades = [r["eff_grade"] for r in star.voyage_kpi_grades(edge_voyages(spark)).orderBy("line_no").collect()]
     finally:
-        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.ansi.enabled", before)
     assert grades == ["A", "B", "C", "C", "C", "C", "C"]
 
 

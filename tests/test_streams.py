@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from voyagemart import jobs
 from voyagemart.operators import star, timeline
 from voyagemart.operators.ordering import one_per_line
 from voyagemart.sources import landing
@@ -38,7 +39,7 @@ def _run_in_two_parts(spark, voyages, scratch, job):
     _deliver(voyages, landing_dir, files[:half])
 
     def src():
-        return vs.file_stream(spark, landing_dir, vs.VOYAGE_SCHEMA, file_glob="file-*.parquet", max_files_per_trigger=1)
+        return vs.file_stream(spark, f"{landing_dir}/file-*.parquet", vs.VOYAGE_SCHEMA, max_files_per_trigger=1)
 
     job(src(), sink, ck)
     _deliver(voyages, landing_dir + "2", files[half:])
@@ -93,7 +94,7 @@ def test_landing_stream_skips_seen_files(spark, data_root, scratch):
     sink, ck = f"{scratch}/sink", f"{scratch}/ck"
 
     def src():
-        return vs.file_stream(spark, folder, vs.LANDING_SCHEMA, file_glob="*.parquet")
+        return vs.file_stream(spark, folder, vs.LANDING_SCHEMA)
 
     vs.landing_ingest(src(), sink, ck)
     lines.coalesce(1).write.mode("append").parquet(folder)
@@ -101,3 +102,26 @@ def test_landing_stream_skips_seen_files(spark, data_root, scratch):
     expected = landing.ingest_lines(lines)
     assert_same_rows(got.toPandas(), expected.toPandas())
     assert vs.quarantined(spark, sink).count() == landing.quarantine_lines(lines).count()
+
+
+def test_late_file_is_stored_and_its_copy_dropped(spark, voyages, scratch):
+    files = sorted(r[0] for r in voyages.select("source_file").distinct().collect())
+    newest, oldest = files[-1], files[0]
+    folder, sink, ck = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ck"
+    for k, name in enumerate([newest, oldest, newest]):
+        # The oldest file's delivery date is moved years back, far behind the newest.
+        rows = voyages.where(F.col("source_file") == name).withColumn("batch_date", F.date_sub("batch_date", 1000 * (name == oldest)))
+        rows.coalesce(1).write.parquet(f"{folder}/part-{k}.parquet")
+        got = vs.dedup_redelivered(vs.file_stream(spark, f"{folder}/part-*.parquet", vs.VOYAGE_SCHEMA), sink, ck)
+    expected = one_per_line(voyages.where(F.col("source_file").isin(newest, oldest)))
+    assert got.count() == expected.count()
+
+
+def test_stream_reads_a_folder_of_part_files_like_one_file(spark, voyages, scratch):
+    voyages.coalesce(1).write.parquet(f"{scratch}/one/tmp")
+    part = next(f for f in os.listdir(f"{scratch}/one/tmp") if f.endswith(".parquet"))
+    os.rename(f"{scratch}/one/tmp/{part}", f"{scratch}/one/voyage_records.parquet")
+    voyages.repartition(4).write.parquet(f"{scratch}/many/voyage_records.parquet")
+    one, many = (jobs.stream_ship_totals(spark, f"{scratch}/{x}").toPandas() for x in ("one", "many"))
+    assert len(one) > 0
+    assert_same_rows(one, many, rel=1e-9)

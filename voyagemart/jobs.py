@@ -251,7 +251,9 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.ingest_lines(t.voyage_csv_lines(spark, data_dir))
+    """Parse the landing files once and store both tables; returns the stored voyage rows."""
+    root = scratch_path(spark, "landing_csv_ingest")
+    return landing.store_lines(t.voyage_csv_lines(spark, data_dir), f"{root}/voyage_rows", f"{root}/quarantine")
 
 
 def landing_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +328,7 @@ def notebook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _voyage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.file_stream(spark, data_dir, streams.VOYAGE_SCHEMA, file_glob=f"{t.VOYAGE_RECORDS}.parquet")
+    return streams.file_stream(spark, t.table_pattern(data_dir, t.VOYAGE_RECORDS), streams.VOYAGE_SCHEMA)
 
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -355,7 +357,7 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = streams.file_stream(spark, data_dir, streams.LANDING_SCHEMA, file_glob=f"{t.VOYAGE_CSV_LINES}.parquet")
+    lines = streams.file_stream(spark, t.table_pattern(data_dir, t.VOYAGE_CSV_LINES), streams.LANDING_SCHEMA)
     return streams.landing_ingest(lines, *_stream_folders(spark, "stream_landing_ingest"))
 
 

@@ -29,7 +29,7 @@ from voyagemart.session import reliable_checkpoint
 
 # One field after its leading comma: a quoted field (doubled quotes inside) that ends at a comma
 # or the line's end, else everything up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 OUTPUT_COLUMNS: tuple[str, ...] = ("file_name", "line_no", *VOYAGE_COLUMNS)
@@ -110,15 +110,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Typed voyage rows of the accepted files, one per data line."""
-    p = parse_lines(lines)
+    return accepted_rows(parse_lines(lines))
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """Typed voyage rows of ``parse_lines``' accepted files."""
     ok = (F.col("_kind") == "data") & (F.size("_missing") == 0) & F.col("_first_bad").isNull()
     typed = {c: F.col(c).cast("double") for c in MEASURE_COLUMNS}
-    return p.where(ok).withColumns(typed).select(*OUTPUT_COLUMNS)
+    return parsed.where(ok).withColumns(typed).select(*OUTPUT_COLUMNS)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """One row per rejected file: batch, reason, missing names and first faulty line."""
-    p = parse_lines(lines).where(F.col("_kind") == "header")
+    return rejected_files(parse_lines(lines))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of ``parse_lines``' rejected files."""
+    p = parsed.where(F.col("_kind") == "header")
     missing = F.size("_missing") > 0
     reason = (
         F.when(missing, "missing_column")
@@ -135,6 +144,16 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_lines(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFrame:
+    """Write the accepted voyage rows and the rejected files to Parquet tables, from one parse;
+    returns the rows as stored."""
+    parsed = parse_lines(lines)
+    rejected_files(parsed).write.parquet(quarantine_path)
+    rows = accepted_rows(parsed)
+    rows.write.parquet(rows_path)
+    return lines.sparkSession.read.schema(rows.schema).parquet(rows_path)
+
+
 def read_csv_lines(spark: SparkSession, paths: str | list[str], batch_id: int | None = None) -> DataFrame:
     """Read delivered CSV files as ``(file_name, batch_id, line_no, line)`` rows.
 

@@ -21,6 +21,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """Path pattern that only matches table ``name``. A stream reads a pattern's match in full,
+    whether it is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Parquet keeps its schema, so nothing is inferred."""
     return spark.read.parquet(table_path(data_dir, name))

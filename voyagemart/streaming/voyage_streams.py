@@ -3,9 +3,8 @@
 Sources are folders that receive Parquet files of voyage records (or of raw landing lines).
 Every job keeps its progress and operator state in a checkpoint folder, so a stopped job
 restarts where it left off. Copies of a re-delivered file are dropped by a streaming
-de-duplication on ``(source_file, line_no)`` whose state is bounded by a watermark on the
-delivery date: a file is re-delivered on the day of its batch, and in file order delivery
-dates never go back, so a copy always meets the state of its original.
+de-duplication on ``(source_file, line_no)``. A file or its copy may arrive at any time, however
+late, so that state is never dropped: it holds one key per line ever seen, on disk in RocksDB.
 
 Sinks are idempotent per micro-batch: a batch writes only its own ``epoch=<id>`` partition, by
 overwriting it, so a batch replayed after a failure replaces its own output instead of adding
@@ -26,6 +25,7 @@ from voyagemart.functions.kpi import is_finite
 from voyagemart.operators.ordering import bounded_broadcast
 from voyagemart.operators.star import attach_month_id, with_kpis
 from voyagemart.plans.incremental import new_months
+from voyagemart.session import RECOMMENDED_CONF
 from voyagemart.sources import landing
 
 VOYAGE_SCHEMA = (
@@ -36,30 +36,26 @@ VOYAGE_SCHEMA = (
 LANDING_SCHEMA = "file_name string, batch_id bigint, line_no bigint, line string"
 MONTH_SCHEMA = "month string, month_id int, month_num int"
 
-# How long after its delivery date a copy of a file may still arrive and be recognised.
-REDELIVERY_WINDOW = "7 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Parquet files arriving in ``folder``, which may be a pattern of paths; a matching path can
+    be a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def drop_redelivered(voyages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Pass each (source_file, line_no) once; state is kept for ``window`` past the delivery date."""
-    timed = voyages.withColumn("_delivered", F.col("batch_date").cast("timestamp"))
-    return timed.withWatermark("_delivered", window).dropDuplicatesWithinWatermark(["source_file", "line_no"])
+def drop_redelivered(voyages: DataFrame) -> DataFrame:
+    """Pass each (source_file, line_no) once, whenever it arrives."""
+    return voyages.dropDuplicates(["source_file", "line_no"])
 
 
 class EpochTable:
@@ -99,10 +95,14 @@ class EpochTable:
         return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _per_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -119,9 +119,9 @@ def _per_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int
 def dedup_redelivered(voyages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Write each voyage line once to ``sink``; returns the sink's rows."""
     spark = voyages.sparkSession
-    out = drop_redelivered(voyages).drop("_delivered")
+    out = drop_redelivered(voyages)
     table = EpochTable(spark, sink, VOYAGE_SCHEMA)
-    run_until_caught_up(out.writeStream.foreachBatch(_per_batch(lambda b, e: table.write(b, e))), checkpoint)
+    run_until_caught_up(spark, out.writeStream.foreachBatch(_per_batch(lambda b, e: table.write(b, e))), checkpoint)
     return table.rows()
 
 
@@ -136,7 +136,7 @@ def grade_alerts(voyages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
         spark, sink,
         "source_file string, line_no bigint, ship_id string, batch_date date, fuel_per_nm double, co2_per_nm double",
     )
-    run_until_caught_up(alerts.writeStream.foreachBatch(_per_batch(lambda b, e: table.write(b, e))), checkpoint)
+    run_until_caught_up(spark, alerts.writeStream.foreachBatch(_per_batch(lambda b, e: table.write(b, e))), checkpoint)
     return table.rows()
 
 
@@ -146,15 +146,14 @@ def daily_emissions(voyages: DataFrame, sink: str, checkpoint: str) -> DataFrame
     v = drop_redelivered(voyages).withColumns(
         {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("fuel_consumption", "CO2_emissions")}
     )
-    per_day = v.groupBy(F.window("_delivered", "1 day").alias("_day")).agg(
+    per_day = v.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("voyages"),
         F.sum("fuel_consumption").alias("total_fuel"),
         F.sum("CO2_emissions").alias("total_co2"),
     )
-    out = per_day.select(F.to_date(F.col("_day.start")).alias("batch_date"), "voyages", "total_fuel", "total_co2")
     table = EpochTable(spark, sink, "batch_date date, voyages bigint, total_fuel double, total_co2 double")
-    writer = out.writeStream.outputMode("update").foreachBatch(_per_batch(lambda b, e: table.write(b, e)))
-    run_until_caught_up(writer, checkpoint)
+    writer = per_day.writeStream.outputMode("update").foreachBatch(_per_batch(lambda b, e: table.write(b, e)))
+    run_until_caught_up(spark, writer, checkpoint)
     return table.latest(["batch_date"])
 
 
@@ -171,7 +170,7 @@ def ship_totals(voyages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     )
     table = EpochTable(spark, sink, "ship_id string, voyages bigint, total_distance double, total_co2 double")
     writer = totals.writeStream.outputMode("update").foreachBatch(_per_batch(lambda b, e: table.write(b, e)))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(spark, writer, checkpoint)
     return table.latest(["ship_id"])
 
 
@@ -202,8 +201,8 @@ def fact_ingest(voyages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
         graded = attach_month_id(with_kpis(batch), lookup, stored=True)
         facts.write(graded.select(*columns), epoch)
 
-    out = drop_redelivered(voyages).drop("_delivered")
-    run_until_caught_up(out.writeStream.foreachBatch(_per_batch(load)), checkpoint)
+    out = drop_redelivered(voyages)
+    run_until_caught_up(spark, out.writeStream.foreachBatch(_per_batch(load)), checkpoint)
     return facts.rows()
 
 
@@ -229,13 +228,14 @@ def landing_ingest(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
         earlier = seen.read_before(epoch)
         fresh = batch.dropDuplicates(["file_name", "line_no"]).join(earlier, "file_name", "left_anti").persist()
         try:
-            accepted.write(landing.ingest_lines(fresh), epoch)
-            quarantine.write(landing.quarantine_lines(fresh), epoch)
+            parsed = landing.parse_lines(fresh)
+            accepted.write(landing.accepted_rows(parsed), epoch)
+            quarantine.write(landing.rejected_files(parsed), epoch)
             seen.write(fresh.select("file_name").distinct(), epoch)
         finally:
             fresh.unpersist()
 
-    run_until_caught_up(lines.writeStream.foreachBatch(_per_batch(load)), checkpoint)
+    run_until_caught_up(spark, lines.writeStream.foreachBatch(_per_batch(load)), checkpoint)
     return accepted.rows()
 
 
