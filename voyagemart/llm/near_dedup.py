@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voyagemart.llm import word_arrays as wa
@@ -35,6 +35,9 @@ BANDS, BAND_ROWS = 32, 4
 N_HASHES = 512
 MAX_DIFFERENT_BITS = 96
 BITS = [f"bits_{k}" for k in range(N_HASHES // 64)]
+#: Parity bits: each shingle flips one of 1024. Two sets' parities never differ in more bits than
+#: shingles are in only one of the sets, so a pair that differs in more can be ruled out exactly.
+PARITY = [f"parity_{k}" for k in range(16)]
 PIVOT_ROUNDS = 2
 
 _random = np.random.default_rng(20)
@@ -44,6 +47,8 @@ HASH_SHIFTS = _random.integers(0, 2**32, N_HASHES, dtype=np.uint32)
 
 SKETCH = ", ".join(["doc_id bigint", "n_shingles bigint", "set_a bigint", "set_b bigint", *(f"{x} bigint" for x in BITS), "bands array<bigint>"])
 
+SETS = ", ".join(["id bigint", "shingles array<bigint>", *(f"{x} bigint" for x in PARITY)])
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -108,7 +113,12 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in wa.slices(batches):
         shingles, row = shingle_sets(batch.column("text"))
         ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))])
-        yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64)))], ["id", "shingles"])
+        parity = np.zeros(batch.num_rows * len(PARITY), np.uint64)
+        place = (shingles >> np.uint64(6)).astype(np.int64) % len(PARITY)
+        np.bitwise_xor.at(parity, row * len(PARITY) + place, np.uint64(1) << (shingles & np.uint64(63)))
+        parity = parity.view(np.int64).reshape(-1, len(PARITY)).T
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64)))
+        yield pa.record_batch([batch.column("doc_id"), lists, *(pa.array(x) for x in parity)], ["id", "shingles", *PARITY])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -119,13 +129,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("union")).where(F.lit(100) * F.col("shared") >= F.lit(percent) * F.col("union")).select("a", "b")
 
 
+def _different(columns: list[str]) -> Column:
+    return sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in columns)
+
+
 def _alike(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of one band with different components and similar signatures, of which
-    neither set has too many shingles of its own to share ``percent`` of the union."""
-    other = others.select("band", *(F.col(x).alias(f"other_{x}") for x in ("id", "component", "n_shingles", "n_shared", *BITS)))
-    different = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in BITS)
-    possible = (100 + percent) * F.least("n_shared", "other_n_shared") >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))
-    pairs = entries.join(other, "band").where((F.col("component") != F.col("other_component")) & possible & (different <= MAX_DIFFERENT_BITS))
+    neither set has too many shingles of its own to share ``percent`` of the union. Entries with
+    parity bits are also compared by these."""
+    parity = [x for x in PARITY if x in entries.columns]
+    other = others.select("band", *(F.col(x).alias(f"other_{x}") for x in ("id", "component", "n_shingles", "n_shared", *BITS, *parity)))
+    both = F.col("n_shingles") + F.col("other_n_shingles")
+    possible = (100 + percent) * F.least("n_shared", "other_n_shared") >= percent * both
+    if parity:
+        possible &= (100 + percent) * _different(parity) <= (100 - percent) * both
+    pairs = entries.join(other, "band").where((F.col("component") != F.col("other_component")) & possible & (_different(BITS) <= MAX_DIFFERENT_BITS))
     return pairs.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
 
 
@@ -140,13 +158,14 @@ def _open_entries(entries: DataFrame, components: DataFrame | None) -> tuple[Dat
 
 
 def _linkable(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Entries with n_shared, how many of a set's shingles other components have as well. No link
-    between components can cover more, which rules out most documents that only have a common
-    passage or form letter."""
+    """Entries with their parity bits and n_shared, how many of a set's shingles other components
+    have as well. No link between components can cover more, which rules out most documents that
+    only have a common passage or form letter."""
     members = reliable_checkpoint(entries.select("id", "component").distinct())
     shingles = members.join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
     shared = shingles.join(reliable_checkpoint(common), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("n_shared"))
+    shared = shared.join(sets.select("id", *PARITY), "id")
     return reliable_checkpoint(entries.drop("n_shared").join(reliable_checkpoint(shared), "id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")))
 
 
@@ -158,7 +177,7 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     entries = reliable_checkpoint(entries.join(shared, "band").select("band", F.col("doc_id").alias("id")))
     ids = reliable_checkpoint(entries.select("id").distinct())
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = reliable_checkpoint(wa.map_batches(texts.join(ids, F.col("doc_id") == F.col("id"), "left_semi"), _sets, "id bigint, shingles array<bigint>"))
+    sets = reliable_checkpoint(wa.map_batches(texts.join(ids, F.col("doc_id") == F.col("id"), "left_semi"), _sets, SETS))
     signs = nodes.select(F.col("doc_id").alias("id"), "n_shingles", F.col("n_shingles").alias("n_shared"), *BITS)
     entries = entries.join(signs, "id")
     links, components = None, None
