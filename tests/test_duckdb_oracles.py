@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from voyagemart import jobs
-from voyagemart.operators import checks, data_quality, fleet_reports, profile, star, timeline
+from voyagemart.operators import checks, data_quality, fleet_reports, history, legs, profile, star, timeline
 from voyagemart.plans import incremental
 
 ORACLES = {
@@ -60,9 +60,16 @@ ORACLES = {
     "incremental_new_routes": incremental.NEW_ROUTES_SQL,
     "incremental_new_ships": incremental.NEW_SHIPS_SQL,
     "incremental_new_months": incremental.NEW_MONTHS_SQL,
+    "ship_dimension_history": history.SHIP_DIMENSION_HISTORY_SQL,
+    "cii_rating": legs.CARBON_RATINGS_SQL,
+    "eeoi_calculation": legs.OPERATIONAL_INDEX_SQL,
+    "leg_track_check": legs.TRACK_CHECK_SQL,
 }
 
-TABLES = ("voyage_records", "fleet_ships", "fleet_routes", "fleet_months", "load_ledger")
+TABLES = (
+    *("voyage_records", "fleet_ships", "fleet_routes", "fleet_months", "load_ledger"),
+    *("voyage_legs", "ship_particulars", "intensity_lines", "ais_positions"),
+)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

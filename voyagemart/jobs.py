@@ -1,7 +1,9 @@
 """Runnable jobs: one function per report or load, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the stored tables as ``<name>.parquet``: ``voyage_records``,
-``voyage_csv_lines``, ``fleet_ships``, ``fleet_routes``, ``fleet_months`` and ``load_ledger``.
+``voyage_csv_lines``, ``fleet_ships``, ``fleet_routes``, ``fleet_months`` and ``load_ledger``, and
+for the reports over legs ``voyage_legs``, ``ship_particulars``, ``intensity_lines`` and
+``ais_positions``.
 Jobs that write keep their warehouse in a new folder under the session's checkpoint root, seeded
 from the stored dimensions where the job starts from them, and return what they wrote, read back.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.config import MEASURE_COLUMNS
-from voyagemart.operators import approximate, checks, data_quality, fleet_reports, profile, star, timeline
+from voyagemart.operators import approximate, checks, data_quality, fleet_reports, history, legs, profile, star, timeline
 from voyagemart.plans import incremental, loads
 from voyagemart.plans.notebook import profile_and_load
 from voyagemart.plans.warehouse import Warehouse
@@ -324,6 +326,25 @@ def notebook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_and_load(_voyages(spark, data_dir), wh)
 
 
+# --- legs --------------------------------------------------------------------------------------
+
+
+def ship_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.ship_dimension_history(_voyages(spark, data_dir))
+
+
+def cii_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legs.carbon_ratings(*(t.read_table(spark, data_dir, x) for x in (t.VOYAGE_LEGS, t.SHIP_PARTICULARS, t.INTENSITY_LINES)))
+
+
+def eeoi_calculation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legs.operational_index(t.read_table(spark, data_dir, t.VOYAGE_LEGS))
+
+
+def leg_track_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legs.track_check(*(t.read_table(spark, data_dir, x) for x in (t.AIS_POSITIONS, t.FLEET_SHIPS, t.VOYAGE_LEGS)))
+
+
 # --- streams -----------------------------------------------------------------------------------
 
 

@@ -12,6 +12,10 @@ FLEET_SHIPS = "fleet_ships"
 FLEET_ROUTES = "fleet_routes"
 FLEET_MONTHS = "fleet_months"
 LOAD_LEDGER = "load_ledger"
+VOYAGE_LEGS = "voyage_legs"
+SHIP_PARTICULARS = "ship_particulars"
+INTENSITY_LINES = "intensity_lines"
+AIS_POSITIONS = "ais_positions"
 
 # Voyage record columns in stored order: file lineage first, then the ten voyage columns.
 RECORD_COLUMNS: tuple[str, ...] = ("source_file", "line_no", "batch_id", "batch_date", *VOYAGE_COLUMNS)
