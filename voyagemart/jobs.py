@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.config import MEASURE_COLUMNS
-from voyagemart.operators import approximate, checks, data_quality, fleet_reports, history, legs, profile, star, timeline
+from voyagemart.operators import approximate, checks, data_quality, fleet_reports, fuel_model, history, legs, profile, star, timeline
 from voyagemart.plans import incremental, loads
 from voyagemart.plans.notebook import profile_and_load
 from voyagemart.plans.warehouse import Warehouse
@@ -345,6 +345,17 @@ def leg_track_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.track_check(*(t.read_table(spark, data_dir, x) for x in (t.AIS_POSITIONS, t.FLEET_SHIPS, t.VOYAGE_LEGS)))
 
 
+# --- fuel model --------------------------------------------------------------------------------
+
+
+def fuel_consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fuel_model.estimate_fuel(_voyages(spark, data_dir))
+
+
+def fuel_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fuel_model.fuel_anomalies(_voyages(spark, data_dir))
+
+
 # --- streams -----------------------------------------------------------------------------------
 
 
@@ -382,4 +393,10 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.landing_ingest(lines, *_stream_folders(spark, "stream_landing_ingest"))
 
 
+def ais_position_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = streams.file_stream(spark, t.table_pattern(data_dir, t.AIS_POSITIONS), streams.POSITION_SCHEMA)
+    ships, sailed = (t.read_table(spark, data_dir, x) for x in (t.FLEET_SHIPS, t.VOYAGE_LEGS))
+    return streams.position_ingest(reports, ships, sailed, *_stream_folders(spark, "ais_position_ingest"))
+
+
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_") and obj.__module__ == __name__]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voyagemart.functions.kpi import is_finite
+from voyagemart.operators.legs import attach_legs, usable_positions
 from voyagemart.operators.ordering import bounded_broadcast
 from voyagemart.operators.star import attach_month_id, with_kpis
 from voyagemart.plans.incremental import new_months
@@ -34,6 +35,7 @@ VOYAGE_SCHEMA = (
     "CO2_emissions double, weather_conditions string, engine_efficiency double"
 )
 LANDING_SCHEMA = "file_name string, batch_id bigint, line_no bigint, line string"
+POSITION_SCHEMA = "report_id bigint, ship_id string, reported_at timestamp, latitude double, longitude double, speed_knots double"
 MONTH_SCHEMA = "month string, month_id int, month_num int"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -242,3 +244,19 @@ def landing_ingest(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
 def quarantined(spark: SparkSession, sink: str) -> DataFrame:
     """Files the streaming landing ingest rejected, with their reasons."""
     return EpochTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA).rows()
+
+
+def position_ingest(reports: DataFrame, ships: DataFrame, legs: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Store each usable position report of a known ship once, with the leg and route it was sent
+    on; returns all stored rows. Speeds that mean "not available" become null."""
+    table = EpochTable(reports.sparkSession, sink, f"{POSITION_SCHEMA}, leg_id bigint, route_id string")
+    speed = F.when(F.col("speed_knots").between(0, 102.2), F.col("speed_knots"))
+    columns = [x.split()[0] for x in table.schema.split(", ")]
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        found = attach_legs(usable_positions(batch, ships).withColumn("speed_knots", speed), legs)
+        table.write(found.select(columns), epoch)
+
+    writer = reports.dropDuplicates(["report_id"]).writeStream.foreachBatch(_per_batch(store))
+    run_until_caught_up(reports.sparkSession, writer, checkpoint)
+    return table.rows()
