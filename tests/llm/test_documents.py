@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -10,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,16 @@ def test_near_groups(docs, rows):
     assert {r["doc_id"] for r in near_dedup.keep_one_of_each_group(docs).collect()} == {i for i in group if group[i] == i}
 
 
+def test_parity_never_differs_more_than_the_sets(rows):
+    texts = pa.array([r[1] for r in rows] + [f"{rows[3][1]} w{k} w{k + 1}" for k in range(5)])
+    batch = pa.record_batch([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    found = [r for b in near_dedup._sets([batch]) for r in b.to_pylist()]
+    for a, b in itertools.combinations(found, 2):
+        bits = sum(((a[x] ^ b[x]) & (2**64 - 1)).bit_count() for x in near_dedup.PARITY)
+        apart = len(set(a["shingles"]) ^ set(b["shingles"]))
+        assert bits <= apart and (apart - bits) % 2 == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 160)] + [(200, 200), (7, 6)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
