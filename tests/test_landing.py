@@ -88,3 +88,18 @@ def test_long_quoted_field_and_both_tables(spark, scratch):
     got = landing.store_lines(lines, f"{scratch}/rows", f"{scratch}/quarantine").collect()
     assert [r["weather_conditions"] for r in got] == [remark.replace('""', '"')]
     assert [r["file_name"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["b.csv"]
+
+
+def test_large_file_is_read_in_blocks_with_exact_line_numbers(spark, scratch):
+    lines = [f"{n},{'x' * (n % 90)}" + "\r" * (n % 7 == 0) if n % 11 else "" for n in range(1, 20_001)]
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as fh:
+        fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 4
+        got = landing.read_csv_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line"] for r in sorted(got, key=lambda r: r["line_no"])] == lines
+    assert sorted(r["line_no"] for r in got) == list(range(1, 20_001))

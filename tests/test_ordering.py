@@ -20,8 +20,7 @@ def _brute(values, p):
     return v[lo] + (v[hi] - v[lo]) * (h - lo)
 
 
-@pytest.mark.parametrize("sort_in_task", [10, 1_000_000])
-def test_exact_quantiles_match_brute_force_on_hot_group(spark, sort_in_task):
+def test_exact_quantiles_match_brute_force_on_hot_group(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(6000):
@@ -30,7 +29,7 @@ def test_exact_quantiles_match_brute_force_on_hot_group(spark, sort_in_task):
         rows.append((i, g, v))
     rows.append((10_000, "single", 4.25))
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    q = exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["g"], tiebreak=["id"], sort_in_task_values=sort_in_task)
+    q = exact_quantiles(df, "v", [0.25, 0.5, 0.9], ["g"])
     got = {r["g"]: r for r in q.collect()}
     groups = {}
     for _, g, v in rows:
@@ -42,11 +41,10 @@ def test_exact_quantiles_match_brute_force_on_hot_group(spark, sort_in_task):
             assert got[g][name] == pytest.approx(_brute(vals, p), rel=1e-12, abs=1e-12), (g, p)
 
 
-@pytest.mark.parametrize("sort_in_task", [1, 1_000_000])
-def test_exact_quantiles_with_infinities(spark, sort_in_task):
+def test_exact_quantiles_with_infinities(spark):
     inf = float("inf")
     df = spark.createDataFrame([(1, 1.0), (2, inf), (3, inf), (4, 2.0)], "id long, v double")
-    r = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0], tiebreak=["id"], sort_in_task_values=sort_in_task).first()
+    r = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]).first()
     # sorted: 1, 2, inf, inf; 0.25 -> h=0.75 between 1 and 2; 0.5 -> h=1.5 between 2 and inf.
     assert (r["q0"], r["q1"], r["q2"], r["q3"]) == (1.0, 1.75, inf, inf)
 
@@ -77,7 +75,7 @@ def test_keep_first_and_numbering_with_null_keys(spark):
 
 def test_exact_quantiles_of_no_values(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
-    rows = exact_quantiles(df, "v", [0.5], tiebreak=["id"]).collect()
+    rows = exact_quantiles(df, "v", [0.5]).collect()
     assert [(r["n"], r["q0"]) for r in rows] == [(0, None)]
     grouped = spark.createDataFrame([("a", None)], "g string, v double")
     assert exact_quantiles(grouped, "v", [0.5], ["g"]).count() == 0

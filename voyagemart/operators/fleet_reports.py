@@ -109,7 +109,7 @@ def weather_fuel_effect(voyages: DataFrame) -> DataFrame:
     )
     finite = k.where(is_finite("fuel_per_nm"))
     med = exact_quantiles(
-        finite, "fuel_per_nm", [0.5], groups=["weather_conditions"], tiebreak=["source_file", "line_no"],
+        finite, "fuel_per_nm", [0.5], groups=["weather_conditions"],
         names=["median_fuel_per_nm"],
     ).drop("n")
     out = join_on_keys(counts, med, ["weather_conditions"], "left")
@@ -202,7 +202,7 @@ def kpi_quartiles_by_ship_type(voyages: DataFrame) -> DataFrame:
     k = with_kpis(one_per_line(voyages, ["ship_type", "distance", "fuel_consumption", "CO2_emissions"]))
     k = k.where(F.col("ship_type").isNotNull() & is_finite("fuel_per_nm"))
     return exact_quantiles(
-        k, "fuel_per_nm", [0.25, 0.5, 0.75], groups=["ship_type"], tiebreak=["source_file", "line_no"],
+        k, "fuel_per_nm", [0.25, 0.5, 0.75], groups=["ship_type"],
         names=["q25", "q50", "q75"],
     ).select("ship_type", "n", "q25", "q50", "q75")
 
@@ -252,7 +252,7 @@ def grade_threshold_calibration(
         F.first("high").alias("high"),
     )
     cuts = exact_quantiles(
-        long, "value", list(fractions), groups=["kpi"], tiebreak=["source_file", "line_no", "kpi"],
+        long, "value", list(fractions), groups=["kpi"],
         names=["cut_1", "cut_2"],
     )
     out = cuts.join(shares, "kpi")

@@ -20,22 +20,13 @@ from voyagemart.config import BROADCAST_ROW_LIMIT
 FILE_ORDER: tuple[str, str] = ("source_file", "line_no")
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition where NULL keys match each other."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL, keeping the left key columns once.
 
     The right keys are renamed first, so both sides may derive from the same DataFrame.
     """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
+        raise ValueError("a join needs at least one key")
     renamed = right.withColumnsRenamed({k: f"_rk_{i}" for i, k in enumerate(keys)})
     cond = None
     for i, k in enumerate(keys):
@@ -44,13 +35,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work when the input arrives in fewer
-    partitions than the cluster has cores (a few large files); otherwise leave it as read."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def one_per_line(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``(source_file, line_no)``, dropping copies of re-delivered files.
 
@@ -170,9 +154,8 @@ class RunningOffsets:
         self.group_totals = df.groupBy(*groups).agg(F.sum("_w").alias("n"))
 
 
-# A group with at most this many values is sorted inside one task; a larger group is ranked
-# across tasks by range partitioning, so no group of any size is gathered whole.
-SORT_IN_TASK_VALUES = 1_000_000
+#: Rank error of the sketch that brackets each quantile is n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
 
 
 def _interpolated(lo_value: Column, hi_value: Column, h: Column) -> Column:
@@ -187,9 +170,7 @@ def exact_quantiles(
     value: str,
     fractions: Sequence[float],
     groups: Sequence[str] = (),
-    tiebreak: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    sort_in_task_values: int = SORT_IN_TASK_VALUES,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
@@ -198,77 +179,47 @@ def exact_quantiles(
     results are NULL. Output: groups, ``n`` and one column per fraction (``names``, default
     ``q0``, ``q1``, ...).
 
-    Group sizes are counted first. Groups of at most ``sort_in_task_values`` values are sorted
-    in one task each (a bounded array); larger groups are ranked by ``RunningOffsets``, with
-    ties ordered by a hash of ``tiebreak`` so that a value repeated many times still splits.
+    A sketch gives two cut points around each quantile. They divide the values into intervals,
+    whose exact counts tell which interval holds each wanted position. Only the values of these
+    few narrow intervals are ranked, each distinct value once. The sketch decides how much is
+    ranked, never the result.
     """
     names = list(names or [f"q{i}" for i in range(len(fractions))])
-    tb = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(0).cast("long")
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"), tb.alias("_tb"))
-    sizes, n_groups = materialise_counted(vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
-    big = sizes.where(F.col("n") > sort_in_task_values)
-    n_big = big.count() if n_groups else 0
-    parts = []
-    if n_big == 0 or n_big < n_groups:
-        small_vals = vals
-        if n_big:
-            small_keys = sizes.where(F.col("n") <= sort_in_task_values).select(*groups)
-            small_vals = join_on_keys(vals, broadcast_if_small(small_keys, n_groups - n_big), groups, "left_semi")
-        parts.append(_sorted_quantiles(small_vals, fractions, groups, names))
-    if n_big:
-        big_vals = join_on_keys(vals, broadcast_if_small(big.select(*groups), n_big), groups, "left_semi") if groups else vals
-        parts.append(_ranked_quantiles(big_vals, fractions, groups, names))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _sorted_quantiles(vals: DataFrame, fractions: Sequence[float], groups: Sequence[str], names: list[str]) -> DataFrame:
-    """Quantiles of groups small enough to sort in one task."""
-    per_group = vals.groupBy(*groups).agg(F.sort_array(F.collect_list("_v")).alias("_s"), F.count(F.lit(1)).alias("n"))
-    cols = []
-    for p, name in zip(fractions, names):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        has_values = F.col("n") > 0
-        lo_value = F.when(has_values, F.element_at(F.col("_s"), (F.floor(h) + 1).cast("int")))
-        hi_value = F.when(has_values, F.element_at(F.col("_s"), (F.ceil(h) + 1).cast("int")))
-        cols.append(_interpolated(lo_value, hi_value, h).alias(name))
-    return per_group.select(*groups, "n", *cols)
-
-
-def _ranked_quantiles(vals: DataFrame, fractions: Sequence[float], groups: Sequence[str], names: list[str]) -> DataFrame:
-    """Quantiles of large groups: exact ranks from a distributed running count, then a join of
-    the few rows at the target ranks."""
-    ro = RunningOffsets(vals, ["_v", "_tb"], groups)
-    targets = ro.group_totals.select(
-        *groups,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("h"))
-                    for i, p in enumerate(fractions)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*groups, "n", "_t.i", "_t.h")
-    targets = targets.select(
-        *groups,
-        "n",
-        "i",
-        "h",
-        F.explode(F.array_distinct(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias("_pos"),
-    )
-    targets = bounded_broadcast(targets)
-    rows = ro.rows.withColumnRenamed("_start", "_pos")
-    picked = join_on_keys(rows, targets, [*groups, "_pos"]).select(*groups, "n", "i", "h", "_pos", "_v")
-    lo = F.floor("h").cast("long")
-    per_fraction = picked.groupBy(*groups, "n", "i", "h").agg(
-        F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_pos") != lo, F.col("_v"))).alias("_hi"),
-    )
-    per_fraction = per_fraction.withColumn("_q", _interpolated(F.col("_lo"), F.col("_hi"), F.col("h")))
-    return per_fraction.groupBy(*groups, "n").agg(
-        *[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    )
+    keys = list(groups) or ["_all"]
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    vals = reliable_checkpoint(vals if groups else vals.withColumn("_all", F.lit(0)))
+
+    margin = 2 / SKETCH_ACCURACY
+    cuts = [min(1.0, max(0.0, p + side)) for p in fractions for side in (-margin, margin)]
+    sketch = F.percentile_approx("_v", cuts, SKETCH_ACCURACY).alias("_cuts")
+    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), sketch)
+    sizes, n_groups = materialise_counted(sizes if groups else sizes.withColumn("_all", F.lit(0)))
+
+    interval = sum(((F.col("_v") > F.col("_cuts")[i]).cast("int") for i in range(len(cuts))), F.lit(0))
+    placed = join_on_keys(vals, broadcast_if_small(sizes.drop("n"), n_groups), keys).select(*keys, interval.alias("_interval"), "_v")
+    before = Window.partitionBy(*keys).orderBy("_interval").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*keys, "_interval").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+
+    positions = [F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("h")) for i, p in enumerate(fractions)]
+    wanted = sizes.where("n > 0").select(*keys, F.explode(F.array(*positions)).alias("_t")).select(*keys, "_t.i", "_t.h")
+    wanted = wanted.withColumn("_pos", F.explode(F.array_distinct(F.array(F.floor("h"), F.ceil("h")))))
+    within = (F.col("_pos") >= F.col("_before")) & (F.col("_pos") < F.col("_before") + F.col("_rows"))
+    wanted, n_wanted = materialise_counted(join_on_keys(wanted, counts, keys).where(within).drop("_rows"))
+
+    held = broadcast_if_small(wanted.select(*keys, "_interval").distinct(), n_wanted)
+    inside = join_on_keys(placed, held, [*keys, "_interval"], "left_semi").groupBy(*keys, "_interval", "_v").agg(F.count(F.lit(1)).alias("_same"))
+    up_to = Window.partitionBy(*keys, "_interval").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_end", F.sum("_same").over(up_to))
+    picked = join_on_keys(ranked, broadcast_if_small(wanted, n_wanted), [*keys, "_interval"])
+    offset = F.col("_pos") - F.col("_before")
+    picked = picked.where((offset < F.col("_end")) & (offset >= F.col("_end") - F.col("_same")))
+
+    ends = []
+    for i in range(len(fractions)):
+        own = F.col("i") == i
+        low = F.col("_pos") == F.floor("h")
+        ends += [F.max(F.when(own & low, F.col("_v"))).alias(f"_lo{i}"), F.max(F.when(own & ~low, F.col("_v"))).alias(f"_hi{i}")]
+    found = join_on_keys(sizes.drop("_cuts"), picked.groupBy(*keys).agg(*ends), keys, "left")
+    out = [_interpolated(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.lit(float(p)) * (F.col("n") - 1)).alias(name) for i, (p, name) in enumerate(zip(fractions, names, strict=True))]
+    return found.select(*groups, "n", *out)

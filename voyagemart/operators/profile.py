@@ -68,20 +68,18 @@ def schema_info(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, tiebreak: Sequence[str] = FILE_ORDER) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """Summary statistics per numeric column over its non-null, non-NaN values.
 
     One row per column: n, mean, sample deviation (NULL below two values), min, exact q25, q50,
     q75 and max. Infinite values take part by IEEE arithmetic; a statistic that comes out NaN is
     NULL. A column without values gives n 0 and NULLs.
     """
-    tb = [c for c in tiebreak if c in df.columns]
     long = df.select(
-        *tb,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c)).cast("double").alias("value")) for c in columns])
         ).alias("_m"),
-    ).select(*tb, "_m.column_name", "_m.value")
+    ).select("_m.column_name", "_m.value")
     long = long.where(F.col("value").isNotNull())
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -91,7 +89,7 @@ def describe(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, tiebreak:
         F.max("value").alias("max"),
     )
     quartiles = exact_quantiles(
-        long, "value", [0.25, 0.5, 0.75], groups=["column_name"], tiebreak=[*tb, "column_name"],
+        long, "value", [0.25, 0.5, 0.75], groups=["column_name"],
         names=["q25", "q50", "q75"],
     ).drop("n")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")

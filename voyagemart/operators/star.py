@@ -22,7 +22,6 @@ from voyagemart.operators.ordering import (
     bounded_broadcast,
     broadcast_if_small,
     keep_first,
-    null_safe_on,
     number_by_first_appearance,
 )
 
@@ -205,7 +204,6 @@ __all__ = [
     "clean_measures",
     "fuel_fact",
     "month_dimension",
-    "null_safe_on",
     "number_in_file_order",
     "route_dimension",
     "ship_dimension_distinct",

@@ -20,11 +20,11 @@ adaptive execution splits the lines of a very large file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyagemart.config import MEASURE_COLUMNS, MISSING_TOKENS, VOYAGE_COLUMNS
-from voyagemart.operators.ordering import bounded_broadcast, spread_for_cpu
+from voyagemart.operators.ordering import bounded_broadcast
 from voyagemart.session import reliable_checkpoint
 
 # One field after its leading comma: a quoted field (doubled quotes inside) that ends at a comma
@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     materialised, so the per-file verdict and the output read them instead of parsing again.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    df = spread_for_cpu(lines).select("file_name", "batch_id", "line_no", text.alias("_text"))
+    df = lines.select("file_name", "batch_id", "line_no", text.alias("_text"))
     required = F.array(*[F.lit(c) for c in VOYAGE_COLUMNS])
     headers = df.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"), F.transform(split_fields(F.col("_text")), unquote).alias("_header")
@@ -113,11 +113,11 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
     return accepted_rows(parse_lines(lines))
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """Typed voyage rows of ``parse_lines``' accepted files."""
+def accepted_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed voyage rows of ``parse_lines``' accepted files, with the columns in ``keep`` as well."""
     ok = (F.col("_kind") == "data") & (F.size("_missing") == 0) & F.col("_first_bad").isNull()
     typed = {c: F.col(c).cast("double") for c in MEASURE_COLUMNS}
-    return parsed.where(ok).withColumns(typed).select(*OUTPUT_COLUMNS)
+    return parsed.where(ok).withColumns(typed).select(*OUTPUT_COLUMNS, *keep)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -157,17 +157,28 @@ def store_lines(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataF
 def read_csv_lines(spark: SparkSession, paths: str | list[str], batch_id: int | None = None) -> DataFrame:
     """Read delivered CSV files as ``(file_name, batch_id, line_no, line)`` rows.
 
-    Each file is read whole (a daily delivery is small) and split on newlines, so line numbers
-    follow the file exactly; the result feeds ``ingest_lines`` and ``quarantine_lines``.
+    A large file is read by several tasks, a block each. A line's number is its place in its block
+    after the lines of all earlier blocks, which one row per block is enough to count. Lines end
+    with a line feed only; an empty file has no lines. The result feeds ``ingest_lines`` and
+    ``quarantine_lines``.
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
+    # Rows of a block are consecutive in their task, so this id orders and counts them. It is
+    # stored with the lines, as another read may cut the files into other blocks.
+    lines = reliable_checkpoint(
+        spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    body = F.regexp_replace("value", "\n$", "")
-    exploded = raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-    return exploded.select(
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = lines.join(bounded_broadcast(blocks.drop("_lines")), ["file_name", "_block"])
+    return numbered.select(
         "file_name",
         F.lit(batch_id).cast("long").alias("batch_id"),
-        (F.col("_i") + 1).cast("long").alias("line_no"),
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
         "line",
     )
