@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from voyagemart.plans.landing_load import load_landing_lines
+from voyagemart.plans.warehouse import Warehouse
 from voyagemart.sources import landing
 
 HEADER = "ship_id,ship_type,route_id,month,distance,fuel_type,fuel_consumption,CO2_emissions,weather_conditions,engine_efficiency"
@@ -103,3 +105,19 @@ def test_large_file_is_read_in_blocks_with_exact_line_numbers(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r["line"] for r in sorted(got, key=lambda r: r["line_no"])] == lines
     assert sorted(r["line_no"] for r in got) == list(range(1, 20_001))
+
+
+def test_landing_load_continues_after_a_stop_and_adds_nothing_twice(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.seed("month_dimension", spark.createDataFrame([(7, "March", 3), (4, "March", 3)], "month_id int, month string, month_num int"))
+    lines = _lines(spark, FILES)
+    # A run that stopped early has loaded one of the files.
+    load_landing_lines(lines.where("file_name = 'reordered.csv'"), wh)
+    for _ in range(2):
+        facts = {(r["file_name"], r["line_no"]): r for r in load_landing_lines(lines, wh).collect()}
+        assert wh.read("landing_fact").count() == len(facts) == 5
+        assert wh.read("landing_quarantine").count() == 4
+    months = {k: r["month_id"] for k, r in facts.items()}
+    assert months == {("ok.csv", 2): 4, ("ok.csv", 4): 9, ("ok.csv", 5): 10, ("ok.csv", 7): 4, ("reordered.csv", 2): 8}
+    assert (facts["ok.csv", 4]["fuel_per_nm"], facts["ok.csv", 4]["eff_grade"], facts["ok.csv", 4]["batch_id"]) == (7.5, "A", 105)
+    assert sorted(r["ship_id"] for r in wh.read("ship_dimension").collect()) == ["S1", "S2", "S3", "S9"]

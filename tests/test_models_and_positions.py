@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from voyagemart import jobs
-from voyagemart.operators import fuel_model
+from voyagemart.operators import arrival_model, fuel_model
 from voyagemart.sources import tables
 
 
@@ -40,3 +40,14 @@ def test_positions_are_stored_once_with_their_leg(spark, sf001):
     on_leg = stored.where("leg_id IS NOT NULL").groupBy("leg_id").agg(F.count("*").alias("n"))
     checked = jobs.leg_track_check(spark, sf001).join(on_leg, "leg_id", "left")
     assert checked.count() > 0 and checked.where("NOT positions <=> n").isEmpty()
+
+
+def test_arrivals_of_held_out_legs_beat_the_mean_duration(spark, sf001):
+    legs = jobs.eta_prediction(spark, sf001)
+    assert legs.count() == tables.read_table(spark, sf001, tables.VOYAGE_LEGS).count()
+    assert not legs.where("arrived_at IS NULL AND expected_arrival IS NOT NULL").isEmpty()
+    ended = legs.where("arrived_at > departed_at AND expected_arrival IS NOT NULL").toPandas()
+    took, guess = ended.arrived_at - ended.departed_at, ended.expected_arrival - ended.departed_at
+    error, spread = (took - guess).abs()[ended.held_out].mean(), (took - took[~ended.held_out].mean()).abs()[ended.held_out].mean()
+    assert error < 0.5 * spread
+    assert arrival_model.expected_arrivals(tables.read_table(spark, sf001, tables.VOYAGE_LEGS).limit(0)).isEmpty()

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.config import MEASURE_COLUMNS
-from voyagemart.operators import approximate, checks, data_quality, fleet_reports, fuel_model, history, legs, profile, star, timeline
+from voyagemart.operators import approximate, arrival_model, checks, data_quality, fleet_reports, fuel_model, history, legs, profile, star, timeline
 from voyagemart.plans import incremental, loads
+from voyagemart.plans.landing_load import load_landing_lines
 from voyagemart.plans.notebook import profile_and_load
 from voyagemart.plans.warehouse import Warehouse
 from voyagemart.session import scratch_path
@@ -321,6 +322,11 @@ def backfill_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backfill(_voyages(spark, data_dir), wh)
 
 
+def landing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _seeded_warehouse(spark, data_dir, "landing_star_load")
+    return load_landing_lines(t.voyage_csv_lines(spark, data_dir), wh)
+
+
 def notebook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "notebook_profile_run"))
     return profile_and_load(_voyages(spark, data_dir), wh)
@@ -345,6 +351,10 @@ def leg_track_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.track_check(*(t.read_table(spark, data_dir, x) for x in (t.AIS_POSITIONS, t.FLEET_SHIPS, t.VOYAGE_LEGS)))
 
 
+def eta_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_model.expected_arrivals(t.read_table(spark, data_dir, t.VOYAGE_LEGS))
+
+
 # --- fuel model --------------------------------------------------------------------------------
 
 
