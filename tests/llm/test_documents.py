@@ -128,6 +128,21 @@ def test_distance_of_known_histograms():
     assert quality_rules.distance(p, q).tolist() == [1, 0, 0]
 
 
+def _prose(rng, language, n=150):
+    """Made-up prose of a language whose words no other language has."""
+    return " ".join(rng.choices([f"{language}{a}{b}" for a in "aeiou" for b in "klmnprst"], k=n))
+
+
+def test_texts_without_language_are_judged_by_the_nearest(spark):
+    rng = random.Random(5)
+    texts = [("en", _prose(rng, "eng")) for _ in range(60)] + [("es", _prose(rng, "esp")) for _ in range(4)]
+    texts += [(None, _prose(rng, "esp")), (None, _prose(rng, "eng")), (None, " ".join(f"{k}x{k}" for k in range(150)))]
+    docs = spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(texts)], "doc_id bigint, text string, lang string")
+    references = quality_rules.corpus_references(docs.where("lang IS NOT NULL"))
+    kept = {r["doc_id"] for r in quality_rules.keep_good(docs, references=references).collect()}
+    assert kept == set(range(len(texts) - 1))
+
+
 def test_mix_targets_and_uses(spark, docs, rows):
     sizes = spark.createDataFrame([("0a", 100), ("0b", 1000), ("0c", 10), ("1", 0)], "key string, source_size bigint")
     got = {r["key"]: r["target"] for r in source_mix.source_targets(sizes).collect()}

@@ -1,7 +1,7 @@
 """Quality rules: length, repetition, and divergence from what a language's texts look like.
 
 A document's histogram of character classes and its histogram of common words are compared with
-those of its language over the whole corpus. The Jensen-Shannon distance (base 2, 0 to 1) is small
+those of its language over the whole corpus; without a known language, the nearest one counts. The Jensen-Shannon distance (base 2, 0 to 1) is small
 for ordinary prose and large for tables, shouting, symbol noise and word lists. Short texts have
 rough histograms, so the two distances only count from a minimum length on.
 """
@@ -35,8 +35,9 @@ CLASS_OF_BYTE[0x80:0xC0] = N_CLASSES
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[[*SYMBOLS.encode()]] = True
 PUNCTUATION = ".,;:!?'\"()-" + SYMBOLS
-#: Language name of the reference that all documents together give.
-ANY = ""
+#: Language name of documents without one. They shape a reference of their own, so that texts in a
+#: language that is never named have one too.
+UNNAMED = ""
 
 MEASURES = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, class_distance double, word_distance double, kept boolean"
 
@@ -124,12 +125,12 @@ def _plain(words: wa.Words) -> pa.Array:
 
 
 def _languages(batch: pa.RecordBatch) -> pa.Array:
-    return pc.fill_null(batch.column("lang").cast(pa.string()), ANY)
+    return pc.fill_null(batch.column("lang").cast(pa.string()), UNNAMED)
 
 
 def corpus_references(docs: DataFrame, rules: Rules = Rules()) -> References:
     """Histograms of each language over all documents that pass the fixed rules and hold few
-    symbols, and of all of them together. Words are counted per batch first, so one row per distinct word and batch is
+    symbols. Words are counted per batch first, so one row per distinct word and batch is
     shuffled; only the common words of at most ``max_languages`` languages reach the driver."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +168,6 @@ def _as_references(top: pd.DataFrame, rules: Rules) -> References:
     for lang in classes.index:
         out.classes[lang] = classes.loc[lang].to_numpy(float)
         out.common[lang] = table.loc[lang].to_numpy(float)
-    out.classes[ANY], out.common[ANY] = sum(out.classes.values()), sum(out.common.values())
     return out
 
 
@@ -181,6 +181,18 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where((sums[0] > 0) & (sums[1] > 0), np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1)), 0.0)
 
 
+def _nearest(found: np.ndarray, lang: list[str], references: dict[str, np.ndarray]) -> np.ndarray:
+    """Distance of each row to its language's reference, or to the nearest reference of all if the
+    language has no name or no reference."""
+    out = np.ones(len(found))
+    known = np.array([x if x in references else UNNAMED for x in lang], object)
+    for name, reference in references.items():
+        rows = (known == name) | (known == UNNAMED)
+        if rows.any():
+            out[rows] = np.minimum(out[rows], distance(found[rows], reference[None]))
+    return out
+
+
 def _judged(batch: pa.RecordBatch, references: References, rules: Rules) -> dict[str, np.ndarray]:
     data, offsets = wa.text_bytes(batch.column("text"))
     words = wa.split_words(data, offsets)
@@ -189,11 +201,11 @@ def _judged(batch: pa.RecordBatch, references: References, rules: Rules) -> dict
     n, width = batch.num_rows, len(references.words)
     out["class_distance"] = out["word_distance"] = np.zeros(n)
     if references.classes:
-        lang = [x if x in references.classes else ANY for x in _languages(batch).to_pylist()]
-        out["class_distance"] = distance(_class_counts(data, offsets), np.array([references.classes[x] for x in lang]))
+        lang = _languages(batch).to_pylist()
+        out["class_distance"] = _nearest(_class_counts(data, offsets), lang, references.classes)
         place = pc.fill_null(pc.index_in(_plain(words), value_set=pa.array(references.words, pa.string())), width).to_numpy(zero_copy_only=False)
         found = np.bincount(words.row_of_word() * (width + 1) + place[words.codes], minlength=n * (width + 1)).reshape(n, width + 1)[:, :width]
-        out["word_distance"] = distance(found, np.array([references.common[x] for x in lang]))
+        out["word_distance"] = _nearest(found, lang, references.common)
         out["word_distance"][found.sum(axis=1) == 0] = 1.0
     odd_signs = (out["class_distance"] > rules.max_class_distance) & (out["n_words"] >= rules.min_class_words)
     odd_words = (out["word_distance"] > rules.max_word_distance) & (out["n_words"] >= rules.min_common_words)
@@ -204,8 +216,8 @@ def _judged(batch: pa.RecordBatch, references: References, rules: Rules) -> dict
 def quality_measures(docs: DataFrame, rules: Rules = Rules(), references: References | None = None) -> DataFrame:
     """One row per document with its counts, distances and verdict.
 
-    A null text counts as empty and fails; a null or rare language is compared with all documents
-    together; repeated rows are judged alike. Other columns of ``docs`` are not read.
+    A null text counts as empty and fails; a text whose language is null or has no
+    reference is compared with the nearest language; repeated rows are judged alike. Other columns of ``docs`` are not read.
     """
     references = references or corpus_references(docs, rules)
     names = [x.split()[0] for x in MEASURES.split(", ")]
