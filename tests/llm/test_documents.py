@@ -143,6 +143,29 @@ def test_texts_without_language_are_judged_by_the_nearest(spark):
     assert kept == set(range(len(texts) - 1))
 
 
+def test_every_language_has_a_reference(spark):
+    rng = random.Random(6)
+    names = [a + b for a in "abcdefghi" for b in "abcdefghi"]
+    rows = [(lang, _prose(rng, lang)) for k, lang in enumerate(names) for _ in range(2 + (k < 70))]
+    docs = spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(rows)], "doc_id bigint, text string, lang string")
+    assert quality_rules.keep_good(docs).count() == len(rows)
+
+
+def test_word_distance_is_that_of_whole_histograms():
+    rng = np.random.default_rng(2)
+    common = np.where(rng.random((3, 12)) < 0.6, rng.integers(1, 9, (3, 12)), 0)
+    lang, word = common.nonzero()
+    order = np.argsort(word * 3 + lang)
+    share = common / common.sum(axis=1, keepdims=True)
+    references = quality_rules.References(["a", "b", "c"], np.ones((3, 7)), [str(k) for k in range(12)], np.ones(12, bool), (word * 3 + lang)[order], share[lang, word][order])
+    texts = rng.integers(0, 5, (8, 12))
+    row, word = np.repeat(np.arange(8), texts.sum(axis=1)), np.concatenate([np.repeat(np.arange(12), t) for t in texts])
+    far = np.array([quality_rules.distance(texts, c[None]) for c in common])
+    of = np.array([0, 1, 2, 0, -1, -1, 1, -1])
+    want = [far[:, k].min() if x < 0 else far[x, k] for k, x in enumerate(of)]
+    assert quality_rules._word_distance(row, word, of, references) == pytest.approx(want)
+
+
 def test_mix_targets_and_uses(spark, docs, rows):
     sizes = spark.createDataFrame([("0a", 100), ("0b", 1000), ("0c", 10), ("1", 0)], "key string, source_size bigint")
     got = {r["key"]: r["target"] for r in source_mix.source_targets(sizes).collect()}

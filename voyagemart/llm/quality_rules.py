@@ -9,7 +9,7 @@ rough histograms, so the two distances only count from a minimum length on.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -47,7 +47,8 @@ class Rules:
     """Limits of the rules. The distance of character classes counts for texts of at least
     ``min_class_words`` words, that of common words from ``min_common_words`` on.
     Texts with more than ``max_reference_symbols`` percent of symbols are judged like all others,
-    but do not shape the references."""
+    but do not shape the references. Every text's words are looked up among the ``common_words`` of its
+    own language and of the ``large_languages`` with the most text."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -57,17 +58,22 @@ class Rules:
     max_word_distance: float = 0.8
     max_reference_symbols: int = 1
     common_words: int = 100
-    max_languages: int = 64
+    large_languages: int = 64
 
 
 @dataclass
 class References:
-    """Histograms by language. ``words`` is the joint list of common words; a word histogram has
-    one more place for all other words."""
+    """Histograms of every language, one row of ``classes`` for each of ``languages``. ``words`` holds the
+    common words of all of them, and ``in_large`` tells which are common in a large language. ``at`` lists
+    the languages of each word as word * number of languages + language, in order, and ``share`` how
+    much of the language's common words it makes up. A language takes about 10 KB."""
 
-    words: list[str] = field(default_factory=list)
-    classes: dict[str, np.ndarray] = field(default_factory=dict)
-    common: dict[str, np.ndarray] = field(default_factory=dict)
+    languages: list[str]
+    classes: np.ndarray
+    words: list[str]
+    in_large: np.ndarray
+    at: np.ndarray
+    share: np.ndarray
 
 
 def base_measures(data: np.ndarray, offsets: np.ndarray, words: wa.Words) -> dict[str, np.ndarray]:
@@ -131,7 +137,7 @@ def _languages(batch: pa.RecordBatch) -> pa.Array:
 def corpus_references(docs: DataFrame, rules: Rules = Rules()) -> References:
     """Histograms of each language over all documents that pass the fixed rules and hold few
     symbols. Words are counted per batch first, so one row per distinct word and batch is
-    shuffled; only the common words of at most ``max_languages`` languages reach the driver."""
+    shuffled; only the common words of each language reach the driver."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wa.slices(batches, most=2 * wa.SLICE_BYTES):
@@ -152,23 +158,23 @@ def corpus_references(docs: DataFrame, rules: Rules = Rules()) -> References:
     counted = wa.map_batches(docs.select(F.col("text").cast("string"), F.col("lang").cast("string")), count, "lang string, word string, class int, n bigint")
     counted = counted.groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
     ranked = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word", "class")))
-    top = ranked.where(F.col("place") <= max(rules.common_words, N_CLASSES)).orderBy(F.desc("n")).limit(rules.max_languages * (rules.common_words + N_CLASSES)).toPandas()
+    top = ranked.where(F.col("place") <= max(rules.common_words, N_CLASSES)).toPandas()
     return _as_references(top, rules)
 
 
 def _as_references(top: pd.DataFrame, rules: Rules) -> References:
     """``top`` has the class counts and the commonest words of each language."""
-    if top.empty:
-        return References()
     classes = top[top["class"].notna()].pivot_table(index="lang", columns="class", values="n", aggfunc="sum", fill_value=0).reindex(columns=range(N_CLASSES), fill_value=0)
-    classes = classes[classes.sum(axis=1) > 0].sort_values(0, ascending=False).head(rules.max_languages)
+    classes = classes.loc[classes.sum(axis=1).sort_values(ascending=False, kind="stable").loc[lambda n: n > 0].index]
     words = top[top["class"].isna() & top["lang"].isin(classes.index)].sort_values(["lang", "n", "word"], ascending=[True, False, True]).groupby("lang").head(rules.common_words)
-    table = words.pivot_table(index="lang", columns="word", values="n", aggfunc="sum", fill_value=0).reindex(classes.index, fill_value=0)
-    out = References(words=[str(w) for w in table.columns])
-    for lang in classes.index:
-        out.classes[lang] = classes.loc[lang].to_numpy(float)
-        out.common[lang] = table.loc[lang].to_numpy(float)
-    return out
+    word, names = pd.factorize(words["word"])
+    lang = classes.index.get_indexer(words["lang"])
+    in_large = np.zeros(len(names), bool)
+    in_large[word[lang < rules.large_languages]] = True
+    at = word * len(classes) + lang
+    order = np.argsort(at)
+    share = (words["n"] / words.groupby("lang")["n"].transform("sum")).to_numpy(float)
+    return References(classes.index.tolist(), classes.to_numpy(float), [str(w) for w in names], in_large, at[order], share[order])
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -181,15 +187,35 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where((sums[0] > 0) & (sums[1] > 0), np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1)), 0.0)
 
 
-def _nearest(found: np.ndarray, lang: list[str], references: dict[str, np.ndarray]) -> np.ndarray:
-    """Distance of each row to its language's reference, or to the nearest reference of all if the
-    language has no name or no reference."""
-    out = np.ones(len(found))
-    known = np.array([x if x in references else UNNAMED for x in lang], object)
-    for name, reference in references.items():
-        rows = (known == name) | (known == UNNAMED)
-        if rows.any():
-            out[rows] = np.minimum(out[rows], distance(found[rows], reference[None]))
+def _class_distance(found: np.ndarray, lang: np.ndarray, references: References) -> np.ndarray:
+    """Distance of each row to its language, or to the nearest one where ``lang`` is -1."""
+    out, unknown = distance(found, references.classes[lang]), lang < 0
+    if unknown.any():
+        out[unknown] = np.min([distance(found[unknown], x[None]) for x in references.classes], axis=0)
+    return out
+
+
+def _word_distance(row: np.ndarray, word: np.ndarray, lang: np.ndarray, references: References) -> np.ndarray:
+    """The same for common words; word i of the texts is ``word[i]`` and stands in ``row[i]``.
+
+    Only words that a text shares with a language are looked at: all others add what they weigh, so
+    the distance squared is 1 less what the shared ones save.
+    """
+    n_words, n_lang = len(references.words), len(references.languages)
+    cells, n = np.unique(row * n_words + word, return_counts=True)
+    row, word = np.divmod(cells, n_words)
+    in_large = references.in_large[word]
+    begin = np.searchsorted(references.at, word * n_lang + np.maximum(lang[row], 0))
+    end = np.searchsorted(references.at, word * n_lang + np.where(lang[row] < 0, n_lang - 1, lang[row]), side="right")
+    # One entry for each word of a row and each language to compare it with.
+    cell = np.repeat(np.arange(len(cells)), end - begin)
+    entry = np.arange(len(cell)) + np.repeat(end - np.cumsum(end - begin), end - begin)
+    pairs, pair = np.unique(row[cell] * n_lang + references.at[entry] % n_lang, return_inverse=True)
+    total = np.bincount(row, n * in_large, len(lang))[pairs // n_lang] + np.bincount(pair, (n * ~in_large)[cell], len(pairs))
+    p, q = n[cell] / total[pair], references.share[entry]
+    saved = np.bincount(pair, p * np.log2(p / (p + q)) + q * np.log2(q / (p + q)), len(pairs))
+    out = np.ones(len(lang))
+    np.minimum.at(out, pairs // n_lang, np.sqrt(np.clip(1 + saved / 2, 0, 1)))
     return out
 
 
@@ -198,15 +224,13 @@ def _judged(batch: pa.RecordBatch, references: References, rules: Rules) -> dict
     words = wa.split_words(data, offsets)
     out = base_measures(data, offsets, words)
     out["base_failed"] = base_failed(out, rules)
-    n, width = batch.num_rows, len(references.words)
-    out["class_distance"] = out["word_distance"] = np.zeros(n)
-    if references.classes:
-        lang = _languages(batch).to_pylist()
-        out["class_distance"] = _nearest(_class_counts(data, offsets), lang, references.classes)
-        place = pc.fill_null(pc.index_in(_plain(words), value_set=pa.array(references.words, pa.string())), width).to_numpy(zero_copy_only=False)
-        found = np.bincount(words.row_of_word() * (width + 1) + place[words.codes], minlength=n * (width + 1)).reshape(n, width + 1)[:, :width]
-        out["word_distance"] = _nearest(found, lang, references.common)
-        out["word_distance"][found.sum(axis=1) == 0] = 1.0
+    out["class_distance"] = out["word_distance"] = np.zeros(batch.num_rows)
+    if references.languages:
+        names = pa.array([None if x == UNNAMED else x for x in references.languages], pa.string())
+        lang = pc.fill_null(pc.index_in(_languages(batch), value_set=names), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        out["class_distance"] = _class_distance(_class_counts(data, offsets), lang, references)
+        place = pc.fill_null(pc.index_in(_plain(words), value_set=pa.array(references.words, pa.string())), -1).to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
+        out["word_distance"] = _word_distance(words.row_of_word()[place >= 0], place[place >= 0], lang, references)
     odd_signs = (out["class_distance"] > rules.max_class_distance) & (out["n_words"] >= rules.min_class_words)
     odd_words = (out["word_distance"] > rules.max_word_distance) & (out["n_words"] >= rules.min_common_words)
     out["kept"] = ~out["base_failed"] & ~odd_signs & ~odd_words
