@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -59,6 +60,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert got[1500]["score"] == got[1501]["score"] < 0.5
 
 
+def test_every_occurrence_is_a_candidate(spark):
+    # The tokens are made up for the test.
+    a, b = "0123456789abcdefABCD", "zyxwvutsrqponmlkjihg"
+    texts = [f"é https://x.example/{a} token = '{a}'", f"{a}{b} {a}\n{b}", f"{a}", f"ünï {b}!{b}!{a}, end", "none", "", None]
+    found = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    want = {(k, m[0], m.start(), t[max(0, m.start() - 40) : m.start()], t[m.end() : m.end() + 40]) for k, t in enumerate(texts) for m in re.finditer(r"[A-Za-z0-9_+/=\-]{20,}", t or "")}
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == want and len(rows) == len(want)
+
+
 def test_secrets_on_unlabelled_documents(spark):
     # Made-up credentials and look-alikes.
     rng, rows, labels = random.Random(6), [(-1, None), (-2, "")], []

@@ -31,17 +31,19 @@ FEATURES = ["length", "changes", "digits", "capitals", "variety", "familiar_pair
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """One row per distinct candidate of a document: doc_id, secret, start (from 0), and the text
-    before and after its first occurrence. Null and empty texts have none."""
+    """One row per occurrence of a candidate: doc_id, secret, start (from 0), and the text before and
+    after it. Null and empty texts have none."""
     text = F.col("text").cast("string")
-    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("found")).where(F.size("found") > 0)
-
-    def surroundings(secret: Column) -> Column:
-        at = F.instr(F.col("text"), secret)
-        start = F.greatest(at - AROUND, F.lit(1))
-        return F.struct(secret.alias("secret"), (at - 1).alias("start"), F.substr("text", start, at - start).alias("before"), F.substr("text", at + F.length(secret), F.lit(AROUND)).alias("after"))
-
-    return found.select("doc_id", F.explode(F.transform("found", surroundings)).alias("c")).select("doc_id", "c.*")
+    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found")).where(F.size("found") > 0)
+    # The texts between candidates tell where each one starts.
+    found = found.withColumn("gaps", F.transform(F.split("text", CANDIDATE, -1), F.length))
+    steps = F.zip_with("gaps", F.transform("found", F.length), lambda gap, length: gap + F.coalesce(length, F.lit(0)))
+    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
+    found = found.withColumn("starts", F.zip_with(ends, "gaps", lambda end, gap: end + gap))
+    each = found.select("doc_id", "text", F.explode(F.arrays_zip("found", "starts")).alias("c")).where("c.found IS NOT NULL")
+    secret, at = F.col("c.found"), F.col("c.starts") + 1
+    first = F.greatest(at - AROUND, F.lit(1))
+    return each.select("doc_id", secret.alias("secret"), (at - 1).alias("start"), F.substr("text", first, at - first).alias("before"), F.substr("text", at + F.length(secret), F.lit(AROUND)).alias("after"))
 
 
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -78,7 +80,7 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def train_forest(labelled: DataFrame, most: int = MAX_TRAINING_FINDINGS) -> PipelineModel:
     """Fit the forest on findings with features and ``is_secret`` (1 or 0), at most ``most`` of
     them, chosen by a hash; null labels are left out."""
-    rows = labelled.where(F.col("is_secret").isNotNull()).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"), F.xxhash64("doc_id", "secret").alias("_order"))
+    rows = labelled.where(F.col("is_secret").isNotNull()).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"), F.xxhash64("doc_id", "secret", "start").alias("_order"))
     rows = reliable_checkpoint(rows.orderBy("_order").limit(most).drop("_order"))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=20, maxDepth=6, seed=7)
@@ -87,13 +89,15 @@ def train_forest(labelled: DataFrame, most: int = MAX_TRAINING_FINDINGS) -> Pipe
 
 
 def scan_secrets(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per candidate: doc_id, secret, start, probability, and is_secret (0.5 or more).
+    """One row per occurrence of a candidate: doc_id, secret, start, probability, and is_secret (0.5 or more).
 
-    ``labels`` holds findings that people or other tools have judged: doc_id, secret, is_secret.
+    ``labels`` holds findings that people or other tools have judged: doc_id, secret, is_secret,
+    and start if each occurrence was judged by itself; otherwise a label holds for all of them.
     Without any labelled candidate the result says so by an error, as nothing can be learned.
     """
     found = reliable_checkpoint(with_features(candidates(docs), common_words(docs)))
-    judged = found.join(labels.select("doc_id", "secret", "is_secret").dropDuplicates(["doc_id", "secret"]), ["doc_id", "secret"])
+    keys = ["doc_id", "secret", *(["start"] if "start" in labels.columns else [])]
+    judged = found.join(labels.select(*keys, "is_secret").dropDuplicates(keys), keys)
     model = train_forest(judged)
     out = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
     return out.select("doc_id", "secret", "start", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
