@@ -241,6 +241,19 @@ def test_personal_data_spans_and_terms(spark):
     assert clean[5].startswith("note 1 [term] [email]")
 
 
+def test_terms_joined_by_punctuation(spark):
+    # The name and the address are made up for the test.
+    texts = [f'"Zanzibarian","jo@x.example",{k}' for k in range(5)] + [f"plain note with filler {k}" for k in range(3000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r["spans"] for r in found.where("doc_id < 5").collect()} == {"term:1:12,email:15:27"}
+
+
+def test_term_frequencies_count_documents(spark):
+    texts = ["a-one,Two;two three3", "two/one one", "x_one", None, ""]
+    got = {r["term"]: r["n_term"] for r in personal_data.document_frequencies(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert got == {personal_data._hash("one"): 3, personal_data._hash("two"): 2}
+
+
 def test_empty_tables(empty):
     for job in (exact_dedup.duplicate_groups, near_dedup.near_duplicates, quality_rules.quality_measures, source_mix.mix_plan, source_mix.mixed_documents, packing.pack_documents, token_counts.section_token_counts, personal_data.find_personal_data):
         assert job(empty).count() == 0, job.__name__

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+#: The same, with neither a letter nor a digit beside it.
+TERM = re.compile(r"(?<![^\W_])[^\W\d_]{3,}+(?![^\W_])")
 #: Characters on either side of an identifier in which terms are looked for.
 CONTEXT = 60
 
@@ -114,14 +115,16 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wa.slices(batches, most=2 * wa.SLICE_BYTES):
-            words = wa.split_words(*wa.text_bytes(batch.column("text")))
-            plain = pc.utf8_lower(words.distinct.cast(pa.string()))
-            parts = pc.replace_substring_regex(plain, r"^[^\pL]+|[^\pL]+$", "").dictionary_encode()
-            code = parts.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
-            if len(code):
-                pairs = np.unique(wa.combined(words.row_of_word(), code))
-                n = np.bincount(pairs % (int(code.max()) + 1), minlength=len(parts.dictionary))
-                yield pa.record_batch([pa.array([_hash(x) for x in parts.dictionary.to_pylist()], pa.int64()), pa.array(n)], ["term", "n"])
+            words, codes = wa.split_words(*wa.text_bytes(batch.column("text"))), {}
+            terms = [[codes.setdefault(m[0].lower(), len(codes)) for m in TERM.finditer(word)] for word in words.distinct.cast(pa.string()).to_pylist()]
+            if codes:
+                row, word = np.divmod(np.unique(wa.combined(words.row_of_word(), words.codes)), int(words.codes.max()) + 1)
+                size, flat = np.array([len(x) for x in terms]), np.array([x for found in terms for x in found])
+                # A word such as a line of a CSV file holds several terms.
+                times = size[word]
+                place = np.arange(times.sum()) + np.repeat(np.cumsum(size)[word] - np.cumsum(times), times)
+                pairs = np.unique(np.repeat(row, times) * len(codes) + flat[place])
+                yield pa.record_batch([pa.array([_hash(x) for x in codes], pa.int64()), pa.array(np.bincount(pairs % len(codes), minlength=len(codes)))], ["term", "n"])
 
     return wa.map_batches(docs.select(F.col("text").cast("string").alias("text")), count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
 
