@@ -4,8 +4,9 @@ its operator's result with production parameters."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voyagemart.llm import exact_dedup, near_dedup, packing, personal_data, quality_rules, source_mix, token_counts, toxicity, warc
+from voyagemart.llm import bpe_encoding, embedding_whitening, exact_dedup, near_dedup, packing, personal_data, quality_rules, source_mix, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document, and terms that disclose it."""
     return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their strongest components, each scaled to unit deviation."""
+    return embedding_whitening.whiten_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksums of each document's token ids and of the text that they decode to."""
+    coded = bpe_encoding.decode_documents(bpe_encoding.encode_documents(_table(spark, data_dir, "documents")))
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -1,12 +1,13 @@
-"""Token ids of whole texts by a word-level BPE tokenizer, encoding each distinct word once.
+"""Token ids of whole texts by a BPE tokenizer, encoding each distinct word once where that is exact.
 
-The tokenizer drops white space and never joins letters with ASCII punctuation or digits, so a
+The word-level tokenizer drops white space and never joins letters with ASCII punctuation or digits, so a
 text's ids are those of its pieces between such borders. Pieces repeat a lot: encoding only new
-ones is several times faster than encoding texts, with the same ids.
+ones is several times faster than encoding texts, with the same ids. Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -24,11 +25,22 @@ KIND[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = 0
 KIND[[*b"0123456789"]] = 1
 KIND[ord("'")] = 3
 CUTS = np.array([[0, 1, 1, 0], [1, 1, 1, 0], [1, 1, 0, 0], [0, 0, 0, 0]], bool)
+#: How the word-level tokenizer splits normalised text; nothing that joins these parts may be cut.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Special tokens are found in raw text before it is cut, so texts that hold one are encoded whole.
 SPECIAL = "<|"
 MAX_CACHED = 600_000
 
 
+def splits_words(tokenizer: str) -> bool:
+    """Whether the tokenizer file (its JSON text) is word-level: lower case, split by WORD_PATTERN."""
+    parts = json.loads(tokenizer)
+    normalizers = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
+    steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    pattern = steps[0].get("pattern", {}).get("Regex")
+    return normalizers == ["NFC", "Replace", "Lowercase"] and pattern == WORD_PATTERN and steps[0]["behavior"] == "Removed"
+
+
 class WordTokens:
     """Encoder that remembers the ids of pieces it has seen."""
 
@@ -36,7 +48,9 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            content = file.read()
+        self.tokenizer, self.word_level = Tokenizer.from_str(content), splits_words(content)
         self.forget()
 
     def forget(self) -> None:
@@ -57,18 +71,28 @@ class WordTokens:
             self.ends = np.concatenate([self.ends, ends])
         return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
 
+    def _pieces(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A list of ids, and where in it those of each piece begin and how many they are."""
+        place = self._places(distinct.to_pylist())
+        return self.ids, self.ends[place], self.ends[place + 1] - self.ends[place]
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers; null counts as empty."""
+        if not self.word_level:
+            return self._whole(pc.fill_null(texts, "").to_pylist())
         data, offsets = wa.text_bytes(texts)
         words = wa.split_words(wa.ASCII_LOWER[data], offsets, KIND, CUTS)
-        place = self._places(words.distinct.to_pylist())
-        place = place[words.codes] if len(place) else np.zeros(0, np.int64)
-        begin, length = self.ends[place], self.ends[place + 1] - self.ends[place]
+        ids, begin, length = self._pieces(words.distinct)
+        begin, length = begin[words.codes], length[words.codes]
         ends = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
+        ids = ids[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
         out = np.split(ids, ends[words.rows[1:-1]])
-        for k in np.flatnonzero(pc.fill_null(pc.match_substring(texts, SPECIAL), False).to_numpy(zero_copy_only=False)):
-            out[k] = np.array(self.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids, np.uint32)
+        special = np.flatnonzero(pc.fill_null(pc.match_substring(texts, SPECIAL), False).to_numpy(zero_copy_only=False))
+        for k, whole in zip(special, self._whole(texts.take(pa.array(special)).to_pylist()), strict=True):
+            out[k] = whole
         return out
 
 
