@@ -63,17 +63,31 @@ def test_one_of_repeated_rows_stays(docs):
     assert exact_dedup.drop_duplicates(twice).count() == exact_dedup.drop_duplicates(docs).count()
 
 
-def test_index_adds_only_new_digests(spark, docs):
-    index = exact_dedup.DigestIndex(spark, "digest_index_test", buckets=4)
-    try:
-        digests = exact_dedup.document_digests(docs)
-        index.append_new(digests.where("doc_id < 9"))
-        first = {r["digest"]: r["keep_id"] for r in index.read().collect()}
-        index.append_new(digests)
-        assert index.read().count() == digests.select("digest").distinct().count()
-        assert first.items() <= {r["digest"]: r["keep_id"] for r in index.read().collect()}.items()
-    finally:
-        index.drop()
+def test_later_loads_use_the_stored_index(spark, docs, rows, scratch):
+    index = exact_dedup.DigestIndex(spark, f"{scratch}/index", expected=10)
+    first = exact_dedup.deduplicate_load(docs.where("doc_id >= 9"), index).where("kept").count()
+    before = {r["digest"]: r["keep_id"] for r in index.read().collect()}
+    assert first == len(before)
+    index.close()
+    # A new session knows only the folder.
+    index = exact_dedup.DigestIndex(spark, f"{scratch}/index")
+    load = {r["doc_id"]: r for r in exact_dedup.deduplicate_load(docs, index).collect()}
+    after = {r["digest"]: r["keep_id"] for r in index.read().collect()}
+    assert len(load) == len(rows) and index.read().count() == len(after) == docs.select(exact_dedup.text_digest(F.col("text"))).distinct().count()
+    assert before.items() <= after.items()
+    for r in load.values():
+        assert r["keep_id"] == after[r["text_sha256"]]
+        assert r["kept"] == (r["text_sha256"] not in before and r["keep_id"] == r["doc_id"])
+    index.close()
+
+
+def test_ids_over_the_whole_range(docs, rows):
+    spread = docs.withColumn("doc_id", F.when(F.col("doc_id") == 0, F.lit(-(2**63))).when(F.col("doc_id") == 7, F.lit(2**63 - 1)).otherwise(F.col("doc_id")))
+    got = {r["doc_id"]: r["keep_id"] for r in exact_dedup.duplicate_groups(spread).collect()}
+    plain = {r["doc_id"]: r["keep_id"] for r in exact_dedup.duplicate_groups(docs).collect()}
+    ids = {0: -(2**63), 7: 2**63 - 1}
+    assert plain[7] == 0
+    assert got == {ids.get(a, a): ids.get(b, b) for a, b in plain.items()}
 
 
 def test_near_groups(docs, rows):
@@ -254,6 +268,39 @@ def test_term_frequencies_count_documents(spark):
     assert got == {personal_data._hash("one"): 3, personal_data._hash("two"): 2}
 
 
+def test_mix_by_brute_force(spark):
+    """Uses and words taken follow from walking through each source's documents in their order."""
+    rng = random.Random(9)
+    rows = [(k, " ".join(["w"] * rng.choice([0, 1, 5, 30])), "", ["a", "b", "b", "c", None][k % 5], 1, "", 1, 1) for k in range(400)]
+    rows += [(400, None, "", "wordless", 1, "", 1, 1), (401, "", "", "wordless", 1, "", 1, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = {r["doc_id"]: r for r in source_mix.mix_plan(docs).collect()}
+    size = defaultdict(int)
+    for _, text, _, source, *_ in rows:
+        size[source] += len(_words(text))
+    names = sorted((x for x in size if x is not None)) + [None]
+    weight = dict(zip(names, [5, 2, 1] * 2, strict=False))
+    target, free = {}, set(names)
+    while True:  # sources at their limit leave the rest to the others
+        left = (sum(size.values()) - sum(target.values())) / sum(weight[x] for x in free)
+        full = {x for x in free if left * weight[x] >= 3 * size[x]}
+        if not full:
+            break
+        target |= {x: 3 * size[x] for x in full}
+        free -= full
+    target |= {x: left * weight[x] for x in free}
+    taken = defaultdict(int)
+    for doc_id, text, _, source, *_ in rows:
+        r = plan[doc_id]
+        assert (r["size"], r["source_size"]) == (len(_words(text)), size[source]) and r["target"] == pytest.approx(target[source])
+        assert r["taken"] == r["size"] * len(r["positions"]) <= 3 * r["size"]
+        assert all(0 <= x <= 1 for x in r["positions"]) and r["positions"] == sorted(r["positions"])
+        taken[source] += r["taken"]
+    assert all(abs(taken[x] - target[x]) <= 30 for x in names) and target["wordless"] == 0
+    mixed = Counter(r["doc_id"] for r in source_mix.mixed_documents(docs).collect())
+    assert mixed == {k: len(r["positions"]) for k, r in plan.items() if r["positions"]}
+
+
 def test_empty_tables(empty):
     for job in (exact_dedup.duplicate_groups, near_dedup.near_duplicates, quality_rules.quality_measures, source_mix.mix_plan, source_mix.mixed_documents, packing.pack_documents, token_counts.section_token_counts, personal_data.find_personal_data):
         assert job(empty).count() == 0, job.__name__

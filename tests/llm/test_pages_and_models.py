@@ -70,6 +70,32 @@ def test_every_occurrence_is_a_candidate(spark):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_assigned_values_of_any_length(spark):
+    # The passwords are made up for the test.
+    texts = ["é password = \"Tr0ub4dor&3\", ok", "API-key:'x' and Secret=hunter2; the passwords: none", "token: " + "a" * 25, "password = ", "my token"]
+    found = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["secret"]) for r in found} == {(0, "Tr0ub4dor&3"), (1, "x"), (1, "hunter2"), (2, "a" * 25)}
+    for r in found:
+        text, end = texts[r["doc_id"]], r["start"] + len(r["secret"])
+        assert (text[r["start"] : end], text[max(0, r["start"] - 40) : r["start"]], text[end : end + 40]) == (r["secret"], r["before"], r["after"])
+
+
+def test_texts_with_many_candidates(spark):
+    # A made-up text in which every second word is a candidate; the time must not grow with their square.
+    words = [f"{k:020d}" for k in range(100_000)]
+    found = secret_scan.candidates(spark.createDataFrame([(1, " é ".join(words))], "doc_id bigint, text string"))
+    assert found.where(F.col("start") == F.col("secret").cast("bigint") * 23).count() == len(words)
+
+
+@pytest.mark.parametrize("label", [None, 0, 1])
+def test_findings_of_one_kind(spark, label):
+    docs = spark.createDataFrame([(1, "token = 'abc'"), (2, "password: x1"), (3, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, "abc", label), (9, "other", 1)], "doc_id bigint, secret string, is_secret int")
+    want = (None, None) if label is None else (float(label), bool(label))
+    assert {(r["doc_id"], r["probability"], r["is_secret"]) for r in secret_scan.scan_secrets(docs, labels).collect()} == {(1, *want), (2, *want)}
+    assert secret_scan.scan_secrets(docs.limit(0), labels).count() == 0
+
+
 def test_secrets_on_unlabelled_documents(spark):
     # Made-up credentials and look-alikes.
     rng, rows, labels = random.Random(6), [(-1, None), (-2, "")], []

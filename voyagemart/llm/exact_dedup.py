@@ -7,16 +7,22 @@ sort-merge anti-join that shuffles only the load's own distinct digests, and is
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagemart.session import reliable_checkpoint
+from voyagemart.session import reliable_checkpoint, scratch_path
 
 #: White space that is not already a single space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
 
+#: Digests in a bucket of the index, about, and the fewest buckets.
+BUCKET_ROWS = 2_000_000
+LEAST_BUCKETS = 16
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the normalised text in UTF-8, as lower-case hex; null counts as empty."""
@@ -35,28 +41,60 @@ def first_of_group() -> Column:
 
 
 class DigestIndex:
-    """Digests seen so far, each with the id of the document that stays."""
+    """Digests seen so far, each with the id of the document that stays, in ``folder``.
+
+    The folder must be one that all executors reach. An index that is there already is used as it is,
+    also by a later session. ``expected`` is about how many digests it will hold one day; it sets the
+    number of buckets when the index is created.
+    """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
-        self.spark, self.table, self.buckets = spark, table, buckets
+    def __init__(self, spark: SparkSession, folder: str, expected: int = 1_000_000_000):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.table = f"digest_index_{hashlib.sha256(self.folder.encode()).hexdigest()[:32]}"
+        if spark.catalog.tableExists(self.table):
+            return
+        try:
+            buckets = spark.read.parquet(f"{self.folder}/buckets").first()["buckets"]
+        except AnalysisException:
+            buckets = max(LEAST_BUCKETS, -(-expected // BUCKET_ROWS))
+            spark.range(1).select(F.lit(buckets).alias("buckets")).coalesce(1).write.parquet(f"{self.folder}/buckets")
+        spark.sql(
+            f"CREATE TABLE {self.table} (digest string, keep_id bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.folder}/digests'"
+        )
 
     def read(self) -> DataFrame:
-        if self.spark.catalog.tableExists(self.table):
-            return self.spark.table(self.table)
-        return self.spark.createDataFrame([], "digest string, keep_id bigint, keep_row bigint")
+        return self.spark.table(self.table)
 
-    def append_new(self, digests: DataFrame) -> None:
-        """Add the digests of a load that the index lacks, each with its first document."""
+    def append_new(self, digests: DataFrame) -> DataFrame:
+        """Add the digests of a load that the index lacks, each with its first document. The result
+        has them with keep_id and keep_row, the row of ``digests`` that stays."""
         load = digests.groupBy("digest").agg(first_of_group().alias("first"))
         new = load.join(self.read(), "digest", "left_anti").select("digest", F.col("first.doc_id").alias("keep_id"), F.col("first.row_no").alias("keep_row"))
         # The anti-join reads the table that is appended to, so its result is stored first.
         new = reliable_checkpoint(new)
-        new.repartition(self.buckets, "digest").write.bucketBy(self.buckets, "digest").sortBy("digest").mode("append").saveAsTable(self.table)
+        buckets = self.spark.read.parquet(f"{self.folder}/buckets").first()["buckets"]
+        rows = new.select("digest", "keep_id").repartition(buckets, "digest")
+        rows.write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(self.table)
+        return new
 
-    def drop(self) -> None:
+    def close(self) -> None:
+        """Forget the table's name; the stored index stays for later use."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
+def deduplicate_load(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """Compare new documents with the index and add what it lacks: doc_id, keep_id (the document that
+    stays, of this load or an earlier one), kept, text_sha256.
+
+    Earlier texts aren't read again. A document that came first stays, whatever its id.
+    """
+    digests = document_digests(docs)
+    new = index.append_new(digests).select("digest", "keep_row")
+    kept = F.coalesce(F.col("row_no") == F.col("keep_row"), F.lit(False))
+    return digests.join(new, "digest", "left").join(index.read(), "digest").select("doc_id", "keep_id", kept.alias("kept"), F.col("digest").alias("text_sha256"))
+
+
 def duplicate_groups(docs: DataFrame, loads: int = 2) -> DataFrame:
     """One row per document: doc_id, keep_id (the equal document that stays), group_size, kept,
     text_sha256.
@@ -66,18 +104,19 @@ def duplicate_groups(docs: DataFrame, loads: int = 2) -> DataFrame:
     rows one is kept; a null id loses to any other; an empty table gives no rows.
     """
     digests = document_digests(docs)
-    index = DigestIndex(docs.sparkSession, f"digest_index_{uuid.uuid4().hex}")
-    low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, high, n = digests.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    index = DigestIndex(docs.sparkSession, scratch_path(docs.sparkSession, "digest-index"), expected=n)
     part = F.lit(loads - 1)
     if low is not None and high > low:
-        part = F.coalesce(F.floor((F.col("doc_id") - low) / ((high - low + 1) / loads)), part)
+        # Ids can be spread over all 64 bits, so their distance may only fit a double.
+        place = (F.col("doc_id").cast("double") - float(low)) / (float(high) - float(low)) * loads
+        part = F.coalesce(F.least(F.floor(place), part), part)
     try:
-        for k in range(loads):
-            index.append_new(digests.where(part == k))
-        sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = reliable_checkpoint(sizes.join(index.read(), "digest"))
+        new = [index.append_new(digests.where(part == k)) for k in range(loads)]
     finally:
-        index.drop()
+        index.close()
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    groups = reliable_checkpoint(sizes.join(reduce(DataFrame.unionByName, new), "digest"))
     return digests.join(groups, "digest").select(
         "doc_id",
         "keep_id",

@@ -1,7 +1,7 @@
-"""Secrets in texts: long tokens, of which a random forest removes the false positives.
+"""Secrets in texts: candidates, of which a random forest removes the false positives.
 
-Any run of 20 or more characters that keys are made of is a candidate. Most are ordinary words,
-addresses or identifiers. A forest trained on labelled findings tells them apart by the
+Any run of 20 or more characters that keys are made of is a candidate, and so is whatever is assigned
+to a name such as password or token, however short. Most are ordinary words, addresses or identifiers. A forest trained on labelled findings tells them apart by the
 candidate's length, its changes between letters, digits and cases, how much of it common words of
 the corpus cover, whether it is part of a path, and the words around it. All of it runs on
 built-in functions and Spark's own forest.
@@ -15,14 +15,18 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyagemart.session import reliable_checkpoint
 
-CANDIDATE = r"[A-Za-z0-9_+/=\-]{20,}+"
+#: A name that secrets have, up to where its value begins, and a value or a long run of key characters.
+ASSIGNMENT = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|credentials?)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+CANDIDATE = rf"{ASSIGNMENT}[^\s\"',;]++|[A-Za-z0-9_+/=\-]{{20,}}+"
 #: Characters before and after a candidate that count as its surroundings.
 AROUND = 40
+#: The candidate with the text on either side of it, all looked for at a place where one begins.
+SURROUNDED = rf"(?s)(?={CANDIDATE})(?<=(^.{{0,{AROUND - 1}}}|.{{{AROUND}}}))({CANDIDATE})(?=(.{{0,{AROUND}}}))"
 KEY_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|auth|credential|private)"
 SAMPLE_WORDS = r"(?i)(example|sample|dummy|placeholder|changeme|your|xxxx)"
 DICTIONARY_WORDS = 500
@@ -34,16 +38,20 @@ def candidates(docs: DataFrame) -> DataFrame:
     """One row per occurrence of a candidate: doc_id, secret, start (from 0), and the text before and
     after it. Null and empty texts have none."""
     text = F.col("text").cast("string")
-    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found")).where(F.size("found") > 0)
-    # The texts between candidates tell where each one starts.
-    found = found.withColumn("gaps", F.transform(F.split("text", CANDIDATE, -1), F.length))
-    steps = F.zip_with("gaps", F.transform("found", F.length), lambda gap, length: gap + F.coalesce(length, F.lit(0)))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
-    found = found.withColumn("starts", F.zip_with(ends, "gaps", lambda end, gap: end + gap))
-    each = found.select("doc_id", "text", F.explode(F.arrays_zip("found", "starts")).alias("c")).where("c.found IS NOT NULL")
-    secret, at = F.col("c.found"), F.col("c.starts") + 1
-    first = F.greatest(at - AROUND, F.lit(1))
-    return each.select("doc_id", secret.alias("secret"), (at - 1).alias("start"), F.substr("text", first, at - first).alias("before"), F.substr("text", at + F.length(secret), F.lit(AROUND)).alias("after"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.monotonically_increasing_id().alias("row_no")).where(F.col("text").rlike(CANDIDATE))
+    before, found, after = (F.regexp_extract_all("text", F.lit(SURROUNDED), F.lit(k)) for k in (1, 2, 3))
+    # The lengths of the texts between candidates tell where each one starts.
+    gaps = F.transform(F.split("text", CANDIDATE, -1), F.length)
+    parts = F.arrays_zip(gaps.alias("gap"), found.alias("found"), before.alias("before"), after.alias("after"))
+    each = rows.select("doc_id", "row_no", F.posexplode(parts).alias("place", "c")).select("doc_id", "row_no", "place", "c.*")
+    # A text can hold any number of candidates, so their places are summed up as rows, once.
+    each = reliable_checkpoint(each.where("found IS NOT NULL"))
+    so_far = Window.partitionBy("row_no").orderBy("place")
+    start = F.sum(F.col("gap") + F.length("found")).over(so_far) - F.length("found")
+    secret = F.regexp_replace("found", f"^{ASSIGNMENT}", "")
+    name = F.left("found", F.length("found") - F.length("secret"))
+    each = each.withColumn("start", start).withColumn("secret", secret)
+    return each.select("doc_id", "secret", (F.col("start") + F.length(name)).cast("int").alias("start"), F.right(F.concat("before", name), F.lit(AROUND)).alias("before"), "after")
 
 
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -77,11 +85,15 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.withColumns({k: v.cast("double") for k, v in columns.items()})
 
 
-def train_forest(labelled: DataFrame, most: int = MAX_TRAINING_FINDINGS) -> PipelineModel:
+def train_forest(labelled: DataFrame, most: int = MAX_TRAINING_FINDINGS) -> PipelineModel | float | None:
     """Fit the forest on findings with features and ``is_secret`` (1 or 0), at most ``most`` of
-    them, chosen by a hash; null labels are left out."""
+    them, chosen by a hash; null labels are left out. Findings that all have the same label give
+    that label instead, and none give None."""
     rows = labelled.where(F.col("is_secret").isNotNull()).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"), F.xxhash64("doc_id", "secret", "start").alias("_order"))
     rows = reliable_checkpoint(rows.orderBy("_order").limit(most).drop("_order"))
+    least, largest = rows.agg(F.min("is_secret"), F.max("is_secret")).first()
+    if least == largest:
+        return least
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=20, maxDepth=6, seed=7)
     # A fitted forest holds a training summary that tasks can't receive; its copy doesn't.
@@ -93,11 +105,15 @@ def scan_secrets(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` holds findings that people or other tools have judged: doc_id, secret, is_secret,
     and start if each occurrence was judged by itself; otherwise a label holds for all of them.
-    Without any labelled candidate the result says so by an error, as nothing can be learned.
+    Where no candidate has a label, nothing can be learned: probability and is_secret are null. Where
+    all labels are the same, every candidate gets that label.
     """
     found = reliable_checkpoint(with_features(candidates(docs), common_words(docs)))
     keys = ["doc_id", "secret", *(["start"] if "start" in labels.columns else [])]
     judged = found.join(labels.select(*keys, "is_secret").dropDuplicates(keys), keys)
     model = train_forest(judged)
-    out = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    if isinstance(model, PipelineModel):
+        out = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    else:
+        out = found.withColumn("probability", F.lit(model).cast("double"))
     return out.select("doc_id", "secret", "start", "probability", (F.col("probability") >= 0.5).alias("is_secret"))

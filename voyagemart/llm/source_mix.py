@@ -65,12 +65,12 @@ def _with_positions(rows: DataFrame, n_rows: int, sizes: DataFrame, targets: Dat
     out = rows.withColumn("bucket", bucket).join(reliable_checkpoint(sums), ["key", "bucket"])
     inner = Window.partitionBy("key", "bucket").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before") + F.sum("size").over(inner) - F.col("size") / 2
-    uses = F.floor((F.col("target") - F.col("middle")) / F.col("source_size")) + 1
+    uses = F.floor(F.try_divide(F.col("target") - F.col("middle"), F.col("source_size"))) + 1
     out = out.withColumn("middle", middle).withColumn("uses", F.greatest(F.lit(0), F.least(F.lit(max_uses), F.coalesce(uses, F.lit(0)))).cast("int"))
     early, late = F.col("weight.early"), F.col("weight.late")
 
     def position(use: Column) -> Column:
-        due = (F.col("middle") + use * F.col("source_size")) / F.col("target") * (early + late) / 2
+        due = F.try_divide(F.col("middle") + use * F.col("source_size"), F.col("target")) * (early + late) / 2
         return F.coalesce(F.try_divide(2 * due, early + F.sqrt(early * early + 2 * (late - early) * due)), F.lit(0.0))
 
     order = F.filter(F.sequence(F.lit(0), F.lit(max_uses - 1)), lambda use: use < F.col("uses"))
@@ -87,7 +87,8 @@ def mix_plan(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRIC
     source_size, target of its source, taken (words the mix takes, repeats counted) and positions
     (0 to 1, one for each use).
 
-    Documents without words have size 0 and take no share; a null source is a source of its own,
+    Documents without words have size 0 and take no share, and a source without any words has target
+    0; a null source is a source of its own,
     named last. Repeated rows count as separate documents.
     """
     sizes, n = materialise_counted(_rows(docs, F.col("doc_id").cast("bigint").alias("doc_id")))
@@ -104,4 +105,4 @@ def mixed_documents(docs: DataFrame, curriculum: Sequence[tuple[float, float]] =
     targets = source_targets(sizes.groupBy("key").agg(F.sum("size").alias("source_size")), curriculum, max_uses)
     rows = _rows(docs, F.struct(*(docs[c] for c in docs.columns)).alias("document"))
     used = _with_positions(rows, n, sizes, targets, max_uses).select("document", F.explode("positions").alias("position"))
-    return used.orderBy("position").select("document.*")
+    return used.orderBy("position", "document.doc_id").select("document.*")
