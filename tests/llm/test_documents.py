@@ -255,6 +255,35 @@ def test_personal_data_spans_and_terms(spark):
     assert clean[5].startswith("note 1 [term] [email]")
 
 
+def test_names_far_from_the_identifier(spark):
+    # The name, the address and the number are made up for the test.
+    letter = "Dear Zanzibarian,\n" + "thank you for the rarest note. " * 40 + "Zanzibarian wrote so.\nQuibblethorpe, jo@x.example, +1 555 010 9999, Zanzibarian"
+    texts = [letter, "thank you for the note, Quibblethorpe"] + [f"Dear reader {k}, thank you for the note they wrote so" for k in range(3000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    spans = found.where("doc_id = 0").first()["spans"].split(",")
+    marked = [letter[int(a) : int(b)] for kind, a, b in (x.split(":") for x in spans) if kind == "term"]
+    # The other name is also in a text without the identifier, and "rarest" is an ordinary word.
+    assert marked == ["Zanzibarian"] * 3
+
+
+def test_identifiers_by_brute_force(spark):
+    """Spans found by plain regular expressions, on random texts of the characters that matter."""
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("0123456789.@+-() aZ%\n", weights=[4] * 10 + [6, 3, 2, 2, 1, 1, 3, 3, 2, 1, 1], k=120)) for _ in range(3000)]
+    texts += ["4111 1111-1111 1111", "a@b.c@d.e", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["base_sha256"] for r in personal_data.find_personal_data(docs).collect()}
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(d := re.sub("[^0-9]", "", x)) <= 19 and sum(int(c) if k % 2 == 0 else int(c) * 2 - 9 * (int(c) > 4) for k, c in enumerate(d[::-1])) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(re.sub("[^0-9]", "", x)) <= 15),
+    }
+    for k, text in enumerate(texts):
+        spans = [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for place, (kind, (pattern, good)) in enumerate(kinds.items()) for m in re.finditer(pattern, text or "") if good(m[0])]
+        assert got[k] == hashlib.sha256(",".join(x for *_, x in sorted(spans)).encode()).hexdigest(), text
+
+
 def test_terms_joined_by_punctuation(spark):
     # The name and the address are made up for the test.
     texts = [f'"Zanzibarian","jo@x.example",{k}' for k in range(5)] + [f"plain note with filler {k}" for k in range(3000)]

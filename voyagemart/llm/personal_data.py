@@ -1,10 +1,10 @@
 """Personal data: identifiers by format, and terms that give them away.
 
-Email addresses, IP addresses, payment cards and phone numbers are found by their format. Words
-near them can reveal whom they belong to. The corpus tells how strongly: a term that occurs in
+Email addresses, IP addresses, payment cards and phone numbers are found by their format. Other words
+of a document can reveal whom they belong to. The corpus tells how strongly: a term that occurs in
 few documents, most of which hold one and the same identifier, carries nearly all the information
-needed to name it. Terms above a disclosure threshold are marked in the documents that hold the
-identifier, and the redacted text replaces each span by its kind.
+needed to name it. Terms above a disclosure threshold are marked wherever they occur in the documents
+that hold the identifier, and the redacted text replaces each span by its kind.
 """
 
 from __future__ import annotations
@@ -29,22 +29,24 @@ LOCAL_SIGNS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
-#: The same, with neither a letter nor a digit beside it.
+#: Letters with neither a letter nor a digit beside them.
 TERM = re.compile(r"(?<![^\W_])[^\W\d_]{3,}+(?![^\W_])")
-#: Characters on either side of an identifier in which terms are looked for.
-CONTEXT = 60
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A term discloses an identifier if, of the ``min_documents`` or more documents with the term,
-    at least ``min_share`` hold the identifier, and knowing the term gives ``min_bits`` of
-    information about it."""
+    """A term discloses an identifier if documents with the term hold the identifier with an estimated
+    probability of at least ``min_share``, and knowing the term gives ``min_bits`` of information
+    about it.
+
+    The estimate is the share of documents, lowered by a doubt that shrinks with the number of distinct
+    texts behind it. Names (words with a capital) are doubted less, as a single text can introduce one.
+    """
 
-    min_documents: int = 3
     min_share: float = 0.8
     min_bits: float = 8.0
+    doubt_of_names: float = 0.2
+    doubt_of_words: float = 0.7
 
 
 def luhn(digits: str) -> bool:
@@ -79,14 +81,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def context_terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int, str]]:
-    """Words near each identifier: lower-case term, start, end, and the identifier."""
-    for start, _, end in spans:
-        for a, b in ((max(0, start - CONTEXT), start), (end, end + CONTEXT)):
-            for m in WORD.finditer(text, a, min(b, len(text))):
-                # A word that the window cuts is not a term.
-                if (m.start() == 0 or not text[m.start() - 1].isalnum()) and (m.end() == len(text) or not text[m.end()].isalnum()):
-                    yield m[0].lower(), m.start(), m.end(), text[start:end].lower()
+def terms_beside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """All terms of a text outside its identifiers: start, end, and which identifiers come next
+    before and after it (the same one twice if there is none on the other side)."""
+    at = covered = 0
+    for m in TERM.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered, at = max(covered, spans[at][2]), at + 1
+        if m.start() >= covered:
+            yield m.start(), m.end(), max(at - 1, 0), min(at, len(spans) - 1)
 
 
 def _hash(text: str) -> int:
@@ -104,9 +107,11 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = base_spans(text or "")
             texts.append(_hash(text) if spans else None)
             base.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
-            terms.append([{"term": _hash(t), "start": a, "end": b, "entity": _hash(e)} for t, a, b, e in context_terms(text, spans)] if spans else [])
+            entities = [_hash(text[a:b].lower()) for a, _, b in spans]
+            beside = terms_beside(text, spans) if spans else ()
+            terms.append([{"term": _hash(text[a:b].lower()), "name": text[a].isupper(), "start": a, "end": b, "before": entities[x], "after": entities[y]} for a, b, x, y in beside])
         span = [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]
-        term = [("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("entity", pa.int64())]
+        term = [("term", pa.int64()), ("name", pa.bool_()), ("start", pa.int32()), ("end", pa.int32()), ("before", pa.int64()), ("after", pa.int64())]
         yield pa.record_batch([ids, pa.array(texts, pa.int64()), pa.array(base, pa.list_(pa.struct(span))), pa.array(terms, pa.list_(pa.struct(term)))], ["doc_id", "text_id", "base", "terms"])
 
 
@@ -130,21 +135,26 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, rule: Disclosure) -> DataFrame:
-    """Pairs (term, entity) above the threshold.
+    """Pairs (row_no, term): the documents' terms that disclose one of their identifiers.
 
     The information that a term gives about an identifier is log2 of how much likelier documents
-    with the term hold it than documents at large.
+    with the term hold it than documents at large. A term is compared with the identifiers next to it
+    on either side, so a text's pairs grow with its length even if it is full of identifiers.
     """
-    near = found.select("row_no", "text_id", F.explode("terms").alias("t")).select("row_no", "text_id", "t.term", "t.entity").distinct()
+    terms = found.select("row_no", "text_id", F.explode("terms").alias("t"))
+    near = terms.select("row_no", "text_id", "t.term", "t.name", F.explode(F.array_distinct(F.array("t.before", "t.after"))).alias("entity"))
+    near = reliable_checkpoint(near.groupBy("row_no", "text_id", "term", "entity").agg(F.min("name").alias("name")))
     entities = near.select("row_no", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     # Copies of one text are one piece of evidence, so distinct texts are counted as well.
-    pairs = near.groupBy("term", "entity", "text_id").agg(F.count("*").alias("n")).groupBy("term", "entity").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = reliable_checkpoint(pairs.where(F.col("n_texts") >= rule.min_documents).join(entities, "entity"))
-    wanted = pairs.select("term").distinct()
-    pairs = pairs.join(document_frequencies(docs).join(wanted, "term", "left_semi"), "term")
-    share = F.col("n_both") / F.greatest("n_term", "n_both")
+    pairs = near.groupBy("term", "entity", "text_id").agg(F.count("*").alias("n"), F.min("name").alias("name"))
+    pairs = pairs.groupBy("term", "entity").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"), F.min("name").alias("name"))
+    wanted = near.select("term").distinct()
+    pairs = pairs.join(document_frequencies(docs).join(wanted, "term", "left_semi"), "term").join(entities, "entity")
+    doubt = F.when(F.col("name"), rule.doubt_of_names).otherwise(rule.doubt_of_words)
+    share = F.col("n_both") / F.greatest("n_term", "n_both") * F.col("n_texts") / (F.col("n_texts") + doubt)
     bits = F.log2(share * found.count() / F.col("n_entity"))
-    return pairs.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term", "entity")
+    disclosing = pairs.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term", "entity")
+    return near.join(disclosing, ["term", "entity"], "left_semi").select("row_no", "term").distinct()
 
 
 def _named(spans: Column) -> Column:
@@ -158,10 +168,9 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
 
     Null texts count as empty. Repeated rows each get a row and count once as evidence.
     """
-    schema = "doc_id bigint, text_id bigint, base array<struct<start:int,kind:int,end:int>>, terms array<struct<term:bigint,start:int,end:int,entity:bigint>>"
+    schema = "doc_id bigint, text_id bigint, base array<struct<start:int,kind:int,end:int>>, terms array<struct<term:bigint,name:boolean,start:int,end:int,before:bigint,after:bigint>>"
     found = reliable_checkpoint(wa.map_batches(_texts(docs), _find, schema).withColumn("row_no", F.monotonically_increasing_id()))
-    terms = reliable_checkpoint(disclosing_terms(found, docs, rule))
-    marked = found.select("row_no", F.explode("terms").alias("t")).select("row_no", "t.*").join(terms, ["term", "entity"], "left_semi")
+    marked = found.select("row_no", F.explode("terms").alias("t")).select("row_no", "t.*").join(disclosing_terms(found, docs, rule), ["row_no", "term"], "left_semi")
     marked = marked.groupBy("row_no").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("more"))
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))
