@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voyagemart.llm import word_arrays as wa
 from voyagemart.llm.word_lexicon import Lexicon, compile_lexicon
 from voyagemart.llm.word_tokens import CUTS, KIND, WordTokens, word_tokens
-from voyagemart.session import scratch_path
+from voyagemart.session import reliable_checkpoint, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words of the lexicon and the longest one in bytes: together they bound its file and what reaches
@@ -30,6 +30,8 @@ LEXICON_WORDS = 200_000
 LONGEST_WORD = 48
 #: Words are counted in larger slices than texts are encoded in, as more of them repeat there.
 COUNTED_BYTES = 8 << 20
+#: Steps between a count and twice that count in which words enter the lexicon.
+COUNT_LEVELS = 16
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
@@ -43,8 +45,12 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
             yield pa.record_batch([words.distinct, n], ["word", "n"])
 
     words = wa.map_batches(docs.select(F.col("text").cast("string").alias("text")), count, "word binary, n bigint")
-    counts = words.where(F.octet_length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect())
+    counts = reliable_checkpoint(words.where(F.octet_length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")))
+    # Words of about the same count are taken together, the commonest first, as long as they fit.
+    level = F.floor(COUNT_LEVELS * F.log2("n"))
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fits = [r["level"] for r, total in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if total <= most]
+    return sorted(bytes(r["word"]) for r in counts.where(level >= min(fits)).select("word").collect()) if fits else []
 
 
 def share_file(spark: SparkSession, content: bytes) -> str:
