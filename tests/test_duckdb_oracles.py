@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from voyagemart import jobs
-from voyagemart.operators import checks, data_quality, fleet_reports, history, legs, profile, star, timeline
+from voyagemart.operators import checks, data_quality, fleet_reports, fuel_model, history, legs, positions, profile, star, timeline
 from voyagemart.plans import incremental
 
 ORACLES = {
@@ -64,6 +64,10 @@ ORACLES = {
     "cii_rating": legs.CARBON_RATINGS_SQL,
     "eeoi_calculation": legs.OPERATIONAL_INDEX_SQL,
     "leg_track_check": legs.TRACK_CHECK_SQL,
+    "leg_attributes_by_date": history.LEG_ATTRIBUTES_SQL,
+    "fuel_use_change": fuel_model.FUEL_USE_CHANGES_SQL,
+    "ship_encounters": positions.SHIP_ENCOUNTERS_SQL,
+    "silent_ship_alerts": positions.SILENCES_SQL,
 }
 
 TABLES = (

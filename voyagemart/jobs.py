@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.config import MEASURE_COLUMNS
-from voyagemart.operators import approximate, arrival_model, checks, data_quality, fleet_reports, fuel_model, history, legs, profile, star, timeline
+from voyagemart.operators import activity, approximate, arrival_model, checks, data_quality, fleet_reports, fuel_model, history, legs, positions, profile, star, timeline
 from voyagemart.plans import incremental, loads
 from voyagemart.plans.landing_load import load_landing_lines
 from voyagemart.plans.notebook import profile_and_load
@@ -352,7 +352,26 @@ def leg_track_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eta_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_model.expected_arrivals(t.read_table(spark, data_dir, t.VOYAGE_LEGS))
+    return arrival_model.predicted_arrivals(t.read_table(spark, data_dir, t.VOYAGE_LEGS))
+
+
+def leg_attributes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.leg_attributes_by_date(t.read_table(spark, data_dir, t.VOYAGE_LEGS), _voyages(spark, data_dir))
+
+
+# --- positions ---------------------------------------------------------------------------------
+
+
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legs.usable_positions(*(t.read_table(spark, data_dir, x) for x in (t.AIS_POSITIONS, t.FLEET_SHIPS)))
+
+
+def ship_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.ship_encounters(_positions(spark, data_dir))
+
+
+def noon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.noon_positions(_positions(spark, data_dir))
 
 
 # --- fuel model --------------------------------------------------------------------------------
@@ -403,6 +422,21 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.landing_ingest(lines, *_stream_folders(spark, "stream_landing_ingest"))
 
 
+def fuel_use_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fuel_model.fuel_use_changes(_voyages(spark, data_dir))
+
+
+def active_ships_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    ships = activity.ActiveShips(spark, scratch_path(spark, "active_ships"))
+    ships.add(_voyages(spark, data_dir))
+    return ships.by_period()
+
+
+def silent_ship_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = streams.file_stream(spark, t.table_pattern(data_dir, t.AIS_POSITIONS), streams.POSITION_SCHEMA)
+    return streams.silent_ships(reports, t.fleet_ships(spark, data_dir), *_stream_folders(spark, "silent_ships"))
+
+
 def ais_position_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = streams.file_stream(spark, t.table_pattern(data_dir, t.AIS_POSITIONS), streams.POSITION_SCHEMA)
     ships, sailed = (t.read_table(spark, data_dir, x) for x in (t.FLEET_SHIPS, t.VOYAGE_LEGS))

@@ -28,7 +28,25 @@ def ship_dimension_history(voyages: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statement of the history, used to test it.
+def leg_attributes_by_date(legs: DataFrame, voyages: DataFrame) -> DataFrame:
+    """Each leg with the version, type and fuel that its ship had on the day (UTC) of departure; null if
+    that isn't known.
+
+    Versions are matched by ship and month, so a busy ship's legs never meet all of its versions.
+    """
+    day = F.to_date("departed_at")
+    last_day = legs.agg(F.max(day)).first()[0]
+    history = ship_dimension_history(voyages)
+    until = F.coalesce("valid_to", F.greatest(F.lit(last_day), "valid_from"))
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+    versions = history.withColumn("month", F.explode(months)).alias("h")
+    rows = legs.select("leg_id", "ship_id", "departed_at", "CO2_emissions", day.alias("day"), F.trunc(day, "month").alias("month")).alias("l")
+    valid = (F.col("l.day") >= F.col("h.valid_from")) & (F.col("l.day") <= F.coalesce("h.valid_to", "l.day"))
+    found = rows.join(versions, (F.col("l.ship_id") == F.col("h.ship_id")) & (F.col("l.month") == F.col("h.month")) & valid, "left")
+    return found.select("leg_id", "l.ship_id", "departed_at", "version", "ship_type", "fuel_type", "CO2_emissions")
+
+
+# DuckDB statements of the history and its use, used to test them.
 SHIP_DIMENSION_HISTORY_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (ship_id, batch_date) ship_id, batch_date, ship_type, fuel_type FROM voyage_records
@@ -42,3 +60,9 @@ SELECT ship_id, CAST(row_number() OVER w AS INTEGER) AS version, ship_type, fuel
 FROM c WHERE type0 IS NULL OR type0 <> ship_type OR fuel0 <> fuel_type
 WINDOW w AS (PARTITION BY ship_id ORDER BY batch_date)
 """
+
+LEG_ATTRIBUTES_SQL = f"""
+WITH h AS ({SHIP_DIMENSION_HISTORY_SQL})
+SELECT leg_id, l.ship_id, departed_at, version, ship_type, fuel_type, CO2_emissions
+FROM voyage_legs l LEFT JOIN h ON h.ship_id = l.ship_id AND CAST(departed_at AS DATE) BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voyagemart.functions.kpi import is_finite
-from voyagemart.operators.legs import attach_legs, usable_positions
+from voyagemart.operators.legs import attach_legs, judged_positions, usable_positions
+from voyagemart.operators.positions import reporting_spans, silences, single_reports
 from voyagemart.operators.ordering import bounded_broadcast
 from voyagemart.operators.star import attach_month_id, with_kpis
 from voyagemart.plans.incremental import new_months
@@ -246,17 +247,63 @@ def quarantined(spark: SparkSession, sink: str) -> DataFrame:
     return EpochTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA).rows()
 
 
+STORED_POSITION_SCHEMA = (
+    "report_id bigint, ship_id string, leg_id bigint, route_id string, reported_at timestamp, latitude double, longitude double, speed_knots double"
+)
+
+
 def position_ingest(reports: DataFrame, ships: DataFrame, legs: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Store each usable position report of a known ship once, with the leg and route it was sent
-    on; returns all stored rows. Speeds that mean "not available" become null."""
-    table = EpochTable(reports.sparkSession, sink, f"{POSITION_SCHEMA}, leg_id bigint, route_id string")
-    speed = F.when(F.col("speed_knots").between(0, 102.2), F.col("speed_knots"))
-    columns = [x.split()[0] for x in table.schema.split(", ")]
+    on, and the others with the reason why not; returns all usable ones."""
+    accepted = EpochTable(reports.sparkSession, f"{sink}/positions", STORED_POSITION_SCHEMA)
+    rejected = EpochTable(reports.sparkSession, f"{sink}/rejected", f"{POSITION_SCHEMA}, reason string")
+    columns = [x.split()[0] for x in accepted.schema.split(", ")]
 
     def store(batch: DataFrame, epoch: int) -> None:
-        found = attach_legs(usable_positions(batch, ships).withColumn("speed_knots", speed), legs)
-        table.write(found.select(columns), epoch)
+        judged = judged_positions(batch, ships)
+        accepted.write(attach_legs(judged.where("reason IS NULL"), legs).select(columns), epoch)
+        rejected.write(judged.where("reason IS NOT NULL"), epoch)
 
     writer = reports.dropDuplicates(["report_id"]).writeStream.foreachBatch(_per_batch(store))
     run_until_caught_up(reports.sparkSession, writer, checkpoint)
-    return table.rows()
+    return accepted.rows()
+
+
+def rejected_positions(spark: SparkSession, sink: str) -> DataFrame:
+    """Position reports that the ingest could not use, with their reasons."""
+    return EpochTable(spark, f"{sink}/rejected", f"{POSITION_SCHEMA}, reason string").rows()
+
+
+SEGMENT_SCHEMA = "ship_id string, first_at timestamp, last_at timestamp, report_id bigint, latitude double, longitude double"
+ALERT_SCHEMA = "ship_id string, silent_from timestamp, latitude double, longitude double, event string"
+
+
+def silent_ships(reports: DataFrame, ships: DataFrame, sink: str, checkpoint: str, hours: int = 48) -> DataFrame:
+    """Watch for ships that send no report for more than ``hours``; returns all silences so far.
+
+    Each micro-batch merges its reports into the stored spans of regular reporting, whatever their
+    order, and compares the silences between and after the spans with those known before. New ones are
+    raised as alerts while the ship is still silent, and those that a late report disproves are
+    withdrawn. A repeated micro-batch starts from the same spans and replaces its own alerts.
+    """
+    spark = reports.sparkSession
+    spans = EpochTable(spark, f"{sink}/spans", SEGMENT_SCHEMA)
+    alerts = EpochTable(spark, f"{sink}/alerts", ALERT_SCHEMA)
+
+    def watch(batch: DataFrame, epoch: int) -> None:
+        before = spans.read().where(F.col("epoch") == epoch - 1).drop("epoch")
+        spans.write(reporting_spans(before.unionByName(single_reports(usable_positions(batch, ships))), hours), epoch)
+        known = silences(before, hours).select("ship_id", "silent_from", F.lit(True).alias("known"))
+        now = silences(spans.read().where(F.col("epoch") == epoch).drop("epoch"), hours).withColumn("now", F.lit(True))
+        event = F.when(F.col("known").isNull(), "raised").when(F.col("now").isNull(), "withdrawn")
+        changed = now.join(known, ["ship_id", "silent_from"], "full").withColumn("event", event).where("event IS NOT NULL")
+        alerts.write(changed.select([x.split()[0] for x in ALERT_SCHEMA.split(", ")]), epoch)
+
+    run_until_caught_up(spark, reports.writeStream.foreachBatch(_per_batch(watch)), checkpoint)
+    stored = spans.read()
+    return silences(stored.where(F.col("epoch") == (stored.agg(F.max("epoch")).first()[0] or 0)).drop("epoch"), hours)
+
+
+def silence_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Alerts in the order of the micro-batches (``epoch``) that raised or withdrew them."""
+    return EpochTable(spark, f"{sink}/alerts", ALERT_SCHEMA).read()
