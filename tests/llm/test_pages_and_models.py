@@ -37,8 +37,29 @@ def test_archives_keep_payloads_once(spark, scratch):
 def test_transducers_mark_clauses():
     t = toxicity
     insult, end = t.INSULT, t.CLAUSE_END
-    got = t.matched_patterns([insult, t.TARGET, t.OTHER, insult, end, t.NEGATION, insult, end, t.REPORT, *[t.OTHER] * 9, insult, end, insult, t.THREAT])
-    assert got == [2, 1, 1, 1, 1, 0]
+    got = t.matched_patterns([insult, t.TARGET, t.OTHER, insult, end, t.NEGATION, insult, end, t.REPORT, *[t.OTHER] * 9, insult, end, insult, t.THREAT, end, t.THREAT, t.TARGET])
+    assert got == [1, 2, 1, 1, 1, 1]
+
+
+def test_clause_patterns_decide_on_held_out_documents(spark):
+    """Only the way that a made-up insult or threat is used tells toxic from other documents."""
+    rng, rows, labels, kinds = random.Random(7), [], [], {}
+    uses = {
+        "plain": ("A {} came by.", 1), "short": ("Such a zub, all of them.", 1), "quoted end": ('He said "all is well." A {} came.', 1), "threat": ("We will plimf you soon.", 1),
+        "negated": ("That is not a {} at all.", 0), "reported": ("They said he was a {} then.", 0), "undirected": ("We will plimf the nets soon.", 0), "none": ("All is well.", 0),
+    }
+    for k in range(2400):
+        kind = rng.choice(list(uses))
+        words = [" ".join(f"word{rng.randrange(300)}" for _ in range(12)) + "." for _ in range(2)]
+        rows.append((k, " ".join([words[0], uses[kind][0].format(rng.choice(["grobnik", "grobniks"])), words[1]])))
+        labels.append((k, uses[kind][1]))
+        kinds[k] = kind
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    grammar = toxicity.learn_grammar(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    right = {kind: [] for kind in uses}
+    for r in toxicity.toxicity_scores(docs, grammar).where("held_out").collect():
+        right[kinds[r["doc_id"]]].append(r["predicted"] == labels[r["doc_id"]][1])
+    assert all(len(x) > 20 and sum(x) >= 0.95 * len(x) for x in right.values()), {k: (sum(x), len(x)) for k, x in right.items()}
 
 
 def test_toxicity_on_held_out_documents(spark):
