@@ -148,13 +148,14 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, rule: Disclosure) -> Dat
     # Copies of one text are one piece of evidence, so distinct texts are counted as well.
     pairs = near.groupBy("term", "entity", "text_id").agg(F.count("*").alias("n"), F.min("name").alias("name"))
     pairs = pairs.groupBy("term", "entity").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"), F.min("name").alias("name"))
-    wanted = near.select("term").distinct()
-    pairs = pairs.join(document_frequencies(docs).join(wanted, "term", "left_semi"), "term").join(entities, "entity")
+    # Stored first, as a join with single counts would shuffle them before they are added up.
+    pairs = pairs.join(reliable_checkpoint(document_frequencies(docs)), "term").join(entities, "entity")
     doubt = F.when(F.col("name"), rule.doubt_of_names).otherwise(rule.doubt_of_words)
     share = F.col("n_both") / F.greatest("n_term", "n_both") * F.col("n_texts") / (F.col("n_texts") + doubt)
     bits = F.log2(share * found.count() / F.col("n_entity"))
-    disclosing = pairs.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term", "entity")
-    return near.join(disclosing, ["term", "entity"], "left_semi").select("row_no", "term").distinct()
+    # Both results are stored, so that Spark knows their sizes and needn't shuffle the other side of a small one.
+    disclosing = reliable_checkpoint(pairs.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term", "entity"))
+    return reliable_checkpoint(near.join(disclosing, ["term", "entity"], "left_semi").select("row_no", "term").distinct())
 
 
 def _named(spans: Column) -> Column:
