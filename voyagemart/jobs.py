@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voyagemart.config import MEASURE_COLUMNS
-from voyagemart.operators import activity, approximate, arrival_model, checks, data_quality, fleet_reports, fuel_model, history, legs, positions, profile, star, timeline
+from voyagemart.operators import activity, approximate, arrival_model, checks, data_quality, dependencies, fleet_reports, fuel_model, history, legs, positions, profile, route_sequences, star, timeline
 from voyagemart.plans import incremental, loads
 from voyagemart.plans.landing_load import load_landing_lines
 from voyagemart.plans.notebook import profile_and_load
+from voyagemart.plans.port_voyages import record_port_voyages
 from voyagemart.plans.warehouse import Warehouse
-from voyagemart.session import scratch_path
+from voyagemart.session import reliable_checkpoint, scratch_path
 from voyagemart.sources import landing
 from voyagemart.sources import tables as t
 from voyagemart.streaming import voyage_streams as streams
@@ -332,6 +333,15 @@ def notebook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_and_load(_voyages(spark, data_dir), wh)
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependencies between voyage columns; the rows that break them are stored beside."""
+    lines = reliable_checkpoint(_voyages(spark, data_dir).select("line_no", *dependencies.COLUMNS).distinct())
+    found = dependencies.column_dependencies(lines)
+    wh = Warehouse(spark, scratch_path(spark, "column_dependencies"))
+    wh.overwrite("dependency_violation", dependencies.dependency_violations(lines, found))
+    return found
+
+
 # --- legs --------------------------------------------------------------------------------------
 
 
@@ -359,6 +369,10 @@ def leg_attributes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.leg_attributes_by_date(t.read_table(spark, data_dir, t.VOYAGE_LEGS), _voyages(spark, data_dir))
 
 
+def shared_route_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_sequences.shared_route_sequences(t.read_table(spark, data_dir, t.VOYAGE_LEGS))
+
+
 # --- positions ---------------------------------------------------------------------------------
 
 
@@ -374,6 +388,11 @@ def noon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.noon_positions(_positions(spark, data_dir))
 
 
+def port_to_port_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, scratch_path(spark, "port_voyages"))
+    return record_port_voyages(*(t.read_table(spark, data_dir, x) for x in (t.AIS_POSITIONS, t.FLEET_SHIPS)), wh)
+
+
 # --- fuel model --------------------------------------------------------------------------------
 
 
