@@ -19,7 +19,7 @@ from voyagemart.llm import secret_scan, toxicity, warc
 def test_archives_keep_payloads_once(spark, scratch):
     # Made-up pages; one payload looks like the records around it.
     tricky = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n é"
-    pages = [(5, "u\r\nX: y", tricky), (2, "u", tricky), (9, None, tricky), (3, "v", None), (4, "v", ""), (7, "w", "<p>" * 5000), (None, "x", "lone")]
+    pages = [(5, "u\r\nX: y", tricky), (2, "u", tricky), (9, None, tricky), (3, "v", None), (4, "v", ""), (7, "w", "<p>" * 5000), (None, "x", "lone"), (None, "x", "lone")]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     got = {r["page_id"]: tuple(r)[1:] for r in warc.archived_pages(table).collect()}
     first = {2: 2, 5: 2, 9: 2, 3: 3, 4: 3, 7: 7, None: None}
@@ -29,8 +29,9 @@ def test_archives_keep_payloads_once(spark, scratch):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert got[page_id] == (len(payload), digest, "revisit" if again else "response", first[page_id] if again else None)
     warc.write_archives(table, f"{scratch}/a", min_bytes=1000, written_at=datetime(2025, 1, 1, tzinfo=UTC))
-    payloads = [p for f in Path(f"{scratch}/a").glob("*.gz") for _, _, p in warc.parse_records(gzip.open(f))]
-    assert sorted(payloads) == sorted((h or "").encode() for *_, h in pages)
+    records = [r for f in Path(f"{scratch}/a").glob("*.gz") for r in warc.parse_records(gzip.open(f))]
+    assert sorted(p for _, _, p in records) == sorted((h or "").encode() for *_, h in pages)
+    assert len({r["WARC-Record-ID"] for r, _, _ in records}) == len(pages)
     assert warc.archived_pages(table.limit(0)).count() == 0
 
 

@@ -59,7 +59,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, written_at:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(RECORD_END))
     # A line break in an address would end its header.
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\r\n]+", "%0A")
-    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
+    # Record ids must be unique, also those of pages without an id.
+    name = F.concat(F.lit("<urn:"), F.coalesce(F.concat(F.lit("page:"), "page_id"), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">"))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(first, "response").otherwise("revisit"),
         F.lit("\r\nWARC-Record-ID: "), name, F.lit(f"\r\nWARC-Date: {at}\r\nWARC-Target-URI: "), url,
@@ -91,8 +92,8 @@ def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str],
 
 
 def _page(name: str | None) -> int | None:
-    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    kind, _, number = (name or "").removeprefix("<urn:").removesuffix(">").partition(":")
+    return int(number) if kind == "page" else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
