@@ -90,20 +90,39 @@ def test_ids_over_the_whole_range(docs, rows):
     assert got == {ids.get(a, a): ids.get(b, b) for a, b in plain.items()}
 
 
-def test_near_groups(docs, rows):
+def _near_groups(rows):
+    """(doc_id, size of its shingle set, smallest id of its group, whether it is that one), by comparing all pairs."""
     sets = {}
     for doc_id, text, *_ in rows:
         w = _words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:  # spread the smallest id over links until nothing can change
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
-    want = {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and 100 * len(a & b) >= 75 * len(a | b)]
+    group, before = {i: i for i in sets}, None
+    while group != before:  # spread the smallest id over links until nothing changes
+        before = dict(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def test_near_groups(docs, rows):
+    want = _near_groups(rows)
     assert {tuple(r) for r in near_dedup.near_duplicates(docs).collect()} == want
-    assert {r["doc_id"] for r in near_dedup.keep_one_of_each_group(docs).collect()} == {i for i in group if group[i] == i}
+    assert {r["doc_id"] for r in near_dedup.keep_one_of_each_group(docs).collect()} == {i for i, *_, kept in want if kept}
+
+
+def test_near_groups_among_form_letters(spark):
+    # Made-up letters from one form. Each fills in and leaves out another part, some of them alike.
+    rng, letters = random.Random(11), []
+    form = [f"form{k}" for k in range(150)]
+    for _ in range(250):
+        begin, n = rng.randrange(100), rng.randrange(8, 40)
+        field = f"field{rng.randrange(12)}" if rng.random() < 0.5 else f"own{len(letters)}"
+        letters.append(" ".join([*form[:begin], *(f"{field}x{k}" for k in range(n)), *form[begin + rng.randrange(n) :]]))
+    rows = list(enumerate(letters))
+    want = _near_groups(rows)
+    assert 20 < sum(kept for *_, kept in want) < 230
+    assert {tuple(r) for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()} == want
 
 
 def test_parity_never_differs_more_than_the_sets(rows):

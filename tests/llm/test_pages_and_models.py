@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import random
 import re
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,6 +18,22 @@ from pyspark.sql import functions as F
 from voyagemart.llm import secret_scan, toxicity, warc
 
 
+def _gzip_members(data):
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(data)
+        assert member.eof
+        data = member.unused_data
+
+
+@pytest.mark.parametrize("size", [0, 1, 2**24 - 1, 2**24, 2**24 + 5])
+def test_members_end_with_a_zero(size):
+    record = b"x" * size
+    member = warc.gzip_member(record) + b"\0"
+    assert gzip.decompress(member) == record
+    assert len(list(_gzip_members(member))) == 1 + (size >= 2**24)
+
+
 def test_archives_keep_payloads_once(spark, scratch):
     # Made-up pages; one payload looks like the records around it.
     tricky = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n é"
@@ -29,7 +47,9 @@ def test_archives_keep_payloads_once(spark, scratch):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert got[page_id] == (len(payload), digest, "revisit" if again else "response", first[page_id] if again else None)
     warc.write_archives(table, f"{scratch}/a", min_bytes=1000, written_at=datetime(2025, 1, 1, tzinfo=UTC))
-    records = [r for f in Path(f"{scratch}/a").glob("*.gz") for r in warc.parse_records(gzip.open(f))]
+    members = [m for f in Path(f"{scratch}/a").glob("part-*") for m in _gzip_members(f.read_bytes())]
+    records = [r for m in members for r in warc.parse_records(io.BytesIO(m))]
+    assert len(members) == len(records)
     assert sorted(p for _, _, p in records) == sorted((h or "").encode() for *_, h in pages)
     assert len({r["WARC-Record-ID"] for r, _, _ in records}) == len(pages)
     assert warc.archived_pages(table.limit(0)).count() == 0

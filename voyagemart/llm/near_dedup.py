@@ -194,7 +194,11 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             entries = _linkable(entries, sets, percent)
             size = entries.groupBy("band", "component").agg(F.count("*").alias("n"))
             main = reliable_checkpoint(size.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-            pairs = _alike(entries.join(main, "band").where("component <> main").drop("main"), entries, percent)
+            # The smaller set of a link shares more than the limit of _linkable: of equal sizes, 6/7 for 75
+            # percent. Entries below that need no comparison with each other.
+            ample = (100 + percent) * F.col("n_shared") >= 2 * percent * F.col("n_shingles")
+            rest = reliable_checkpoint(entries.join(main, "band").where("component <> main").drop("main"))
+            pairs = _alike(rest.where(ample), entries, percent).unionByName(_alike(rest.where(~ample), entries.where(ample), percent)).distinct()
         found = reliable_checkpoint(confirmed(reliable_checkpoint(pairs), sets, percent))
         links = found if links is None else links.unionByName(found)
         components = reliable_checkpoint(connected_components(links))

@@ -1,9 +1,10 @@
 """Web archives (WARC) in which repeated payloads are stored once.
 
 Of pages with equal payloads the one with the smallest id keeps its response record; the others
-become revisit records that refer to it. Only headers are shuffled by payload digest. Archives are
-written by Spark's text source, whose separator is the blank line pair that ends a WARC record, so
-they reach any store that Spark writes to and survive lost executors; each file is one gzip stream.
+become revisit records that refer to it. Only headers are shuffled by payload digest.
+
+Each record is a gzip member of its own, so a reader can start at any record. Archives are written by
+Spark's text source, so they reach any store that Spark writes to and survive lost executors.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from voyagemart.session import reliable_checkpoint, scratch_path
 
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: A gzip member ends with the length of its content in four bytes, lowest first. The last of them is
+#: zero below this length, so the text source can write it as the separator after each row.
+MEMBER_BYTES = 2**24
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
@@ -48,6 +52,19 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return headers.join(originals, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
 
 
+def gzip_member(record: bytes) -> bytes:
+    """The record as a gzip member without its last byte, a zero. A record of ``MEMBER_BYTES`` or more
+    takes a second member for its last byte."""
+    if len(record) < MEMBER_BYTES:
+        return gzip.compress(record, 6, mtime=0)[:-1]
+    return gzip.compress(record[:-1], 6, mtime=0) + gzip_member(record[-1:])
+
+
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in wa.slices(batches, "record"):
+        yield pa.record_batch([pa.array([gzip_member(x.as_py()) for x in batch.column("record")], pa.binary())], ["member"])
+
+
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, written_at: datetime | None = None) -> None:
     """Write one record for each page to new archive files under ``path``."""
     at = (written_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -69,8 +86,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, written_at:
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(http) + F.when(first, size).otherwise(0), F.lit(RECORD_END),
     )
-    body = F.when(first, F.col("payload").cast("string")).otherwise("")
-    rows.select(F.concat(head, http, body).alias("value")).write.text(path, compression="gzip", lineSep=RECORD_END)
+    body = F.when(first, F.col("payload")).otherwise(F.lit(b""))
+    records = rows.select(F.concat(head.cast("binary"), http.cast("binary"), body, F.lit(RECORD_END.encode())).alias("record"))
+    wa.map_batches(records, _members, "member binary").select(F.col("member").cast("string")).write.text(path, lineSep="\0")
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
