@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from voyagemart.plans import landing_load
 from voyagemart.plans.landing_load import load_landing_lines
 from voyagemart.plans.warehouse import Warehouse
 from voyagemart.sources import landing
@@ -107,17 +110,35 @@ def test_large_file_is_read_in_blocks_with_exact_line_numbers(spark, scratch):
     assert sorted(r["line_no"] for r in got) == list(range(1, 20_001))
 
 
+class StoppedWarehouse(Warehouse):
+    """Stops the load just before its files count as finished."""
+
+    def append(self, table, df, partition_by=()):
+        if table == landing_load.FILES:
+            raise InterruptedError(table)
+        super().append(table, df, partition_by)
+
+
 def test_landing_load_continues_after_a_stop_and_adds_nothing_twice(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.seed("month_dimension", spark.createDataFrame([(7, "March", 3), (4, "March", 3)], "month_id int, month string, month_num int"))
     lines = _lines(spark, FILES)
-    # A run that stopped early has loaded one of the files.
     load_landing_lines(lines.where("file_name = 'reordered.csv'"), wh)
+    with pytest.raises(InterruptedError):
+        load_landing_lines(lines, StoppedWarehouse(spark, scratch))
+    assert landing_load.landing_facts(wh).count() == 1 and landing_load.quarantined_files(wh).isEmpty()
     for _ in range(2):
-        facts = {(r["file_name"], r["line_no"]): r for r in load_landing_lines(lines, wh).collect()}
-        assert wh.read("landing_fact").count() == len(facts) == 5
-        assert wh.read("landing_quarantine").count() == 4
+        rows = load_landing_lines(lines, wh).collect()
+        facts = {(r["file_name"], r["line_no"]): r for r in rows}
+        assert len(rows) == len(facts) == 5
+        assert landing_load.quarantined_files(wh).count() == 4
     months = {k: r["month_id"] for k, r in facts.items()}
     assert months == {("ok.csv", 2): 4, ("ok.csv", 4): 9, ("ok.csv", 5): 10, ("ok.csv", 7): 4, ("reordered.csv", 2): 8}
     assert (facts["ok.csv", 4]["fuel_per_nm"], facts["ok.csv", 4]["eff_grade"], facts["ok.csv", 4]["batch_id"]) == (7.5, "A", 105)
     assert sorted(r["ship_id"] for r in wh.read("ship_dimension").collect()) == ["S1", "S2", "S3", "S9"]
+
+
+def test_landing_load_of_many_files_makes_one_folder(spark, scratch):
+    files = {f"{k:05d}.csv": [HEADER, f"S{k % 50},Tanker,R1,March,10,HFO,100,300,Calm,80"] for k in range(3000)}
+    assert load_landing_lines(_lines(spark, files), Warehouse(spark, scratch)).count() == 3000
+    assert len([x for x in os.listdir(f"{scratch}/landing_fact") if x.startswith("load_id=")]) == 1

@@ -33,6 +33,7 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 OUTPUT_COLUMNS: tuple[str, ...] = ("file_name", "line_no", *VOYAGE_COLUMNS)
+QUARANTINE_SCHEMA = "file_name string, batch_id bigint, reason string, missing_columns array<string>, first_bad_line bigint"
 
 
 def unquote(field: Column) -> Column:

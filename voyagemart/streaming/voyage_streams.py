@@ -214,9 +214,6 @@ LANDING_ROWS_SCHEMA = (
     "distance double, fuel_type string, fuel_consumption double, CO2_emissions double, "
     "weather_conditions string, engine_efficiency double"
 )
-QUARANTINE_SCHEMA = (
-    "file_name string, batch_id bigint, reason string, missing_columns array<string>, first_bad_line bigint"
-)
 
 
 def landing_ingest(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -224,7 +221,7 @@ def landing_ingest(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     own tables, and a file seen in an earlier batch is skipped. Returns the accepted rows."""
     spark = lines.sparkSession
     accepted = EpochTable(spark, f"{sink}/voyage_rows", LANDING_ROWS_SCHEMA)
-    quarantine = EpochTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA)
+    quarantine = EpochTable(spark, f"{sink}/quarantine", landing.QUARANTINE_SCHEMA)
     seen = EpochTable(spark, f"{sink}/processed_files", "file_name string")
 
     def load(batch: DataFrame, epoch: int) -> None:
@@ -244,7 +241,7 @@ def landing_ingest(lines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, sink: str) -> DataFrame:
     """Files the streaming landing ingest rejected, with their reasons."""
-    return EpochTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA).rows()
+    return EpochTable(spark, f"{sink}/quarantine", landing.QUARANTINE_SCHEMA).rows()
 
 
 STORED_POSITION_SCHEMA = (
