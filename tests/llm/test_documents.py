@@ -291,7 +291,7 @@ def test_identifiers_by_brute_force(spark):
     texts = ["".join(rng.choices("0123456789.@+-() aZ%\n", weights=[4] * 10 + [6, 3, 2, 2, 1, 1, 3, 3, 2, 1, 1], k=120)) for _ in range(3000)]
     texts += ["4111 1111-1111 1111", "a@b.c@d.e", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    got = {r["doc_id"]: r["base_sha256"] for r in personal_data.find_personal_data(docs).collect()}
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
         "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
@@ -300,7 +300,8 @@ def test_identifiers_by_brute_force(spark):
     }
     for k, text in enumerate(texts):
         spans = [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for place, (kind, (pattern, good)) in enumerate(kinds.items()) for m in re.finditer(pattern, text or "") if good(m[0])]
-        assert got[k] == hashlib.sha256(",".join(x for *_, x in sorted(spans)).encode()).hexdigest(), text
+        assert got[k]["base_sha256"] == hashlib.sha256(",".join(x for *_, x in sorted(spans)).encode()).hexdigest(), text
+        assert [got[k][f"n_{kind}"] for kind in kinds] == [sum(place == p for _, p, _ in spans) for place in range(len(kinds))], text
 
 
 def test_terms_joined_by_punctuation(spark):

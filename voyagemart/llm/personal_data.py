@@ -173,7 +173,8 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
     found = reliable_checkpoint(wa.map_batches(_texts(docs), _find, schema).withColumn("row_no", F.monotonically_increasing_id()))
     marked = found.select("row_no", F.explode("terms").alias("t")).select("row_no", "t.*").join(disclosing_terms(found, docs, rule), ["row_no", "term"], "left_semi")
     marked = marked.groupBy("row_no").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("more"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))
     return found.join(marked, "row_no", "left").select("doc_id", *counts, F.sha2(_named(F.col("base")), 256).alias("base_sha256"), _named(spans).alias("spans"))
 
