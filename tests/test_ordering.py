@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voyagemart.operators.ordering import RunningOffsets, exact_quantiles, keep_first, number_by_first_appearance
+from voyagemart.operators.ordering import RunningOffsets, exact_quantiles, keep_first, number_by_first_appearance, one_per_line
 
 
 def _brute(values, p):
@@ -79,3 +79,11 @@ def test_exact_quantiles_of_no_values(spark):
     assert [(r["n"], r["q0"]) for r in rows] == [(0, None)]
     grouped = spark.createDataFrame([("a", None)], "g string, v double")
     assert exact_quantiles(grouped, "v", [0.5], ["g"]).count() == 0
+
+
+def test_copies_are_dropped_and_other_files_are_not_shuffled(spark):
+    rows = [("a", 1, 1.0), ("a", 65, 1.0), ("b", 70, 2.0), ("b", 70, 2.0), ("b", 134, 2.0), ("c", None, None), ("c", None, None), (None, 3, 4.0), (None, 3, 4.0)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, distance double")
+    assert sorted(map(str, one_per_line(lines).collect())) == sorted(map(str, lines.distinct().collect()))
+    single = one_per_line(lines.where("source_file = 'a'"), ["distance"])
+    assert single.count() == 2 and "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
