@@ -9,7 +9,7 @@ import io
 import pytest
 
 from voyagemart import jobs
-from voyagemart.operators import fleet_reports, star
+from voyagemart.operators import data_quality, fleet_reports, star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -46,3 +46,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "ship_id" not in read_schema and "weather_conditions" not in read_schema
     assert "fuel_type" in read_schema and "distance" in read_schema
+
+
+def test_repeated_lines_compare_only_lines_with_equal_hashes(spark, data_root):
+    v = spark.read.parquet(f"{data_root}/sf0.001/voyage_records.parquet")
+    plan = _plan(data_quality.repeated_lines(v))
+    assert "LeftSemi" in plan and "xxhash64" in plan

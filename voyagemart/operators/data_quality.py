@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voyagemart.config import VOYAGE_COLUMNS
 from voyagemart.functions.kpi import month_number
-from voyagemart.operators.ordering import keep_first, one_per_line
+from voyagemart.operators.ordering import bounded_broadcast, keep_first, one_per_line
 
 
 def invalid_measures(voyages: DataFrame) -> DataFrame:
@@ -60,9 +60,13 @@ def text_variant_groups(voyages: DataFrame, columns=("ship_type", "fuel_type", "
 
 def repeated_lines(voyages: DataFrame) -> DataFrame:
     """Voyage records repeated at different lines of one file (the ten voyage columns all equal,
-    NULL equal to NULL, NaN equal to NaN): first line and number of distinct lines per group."""
-    v = one_per_line(voyages, VOYAGE_COLUMNS)
-    groups = v.groupBy("source_file", *VOYAGE_COLUMNS).agg(
+    NULL equal to NULL, NaN equal to NaN): first line and number of distinct lines per group.
+
+    Equal lines have equal hashes, so whole lines are compared only where a hash repeats.
+    """
+    v = one_per_line(voyages, VOYAGE_COLUMNS).withColumn("_hash", F.xxhash64("source_file", *VOYAGE_COLUMNS))
+    repeated = v.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    groups = v.join(bounded_broadcast(repeated), "_hash", "left_semi").groupBy("source_file", *VOYAGE_COLUMNS).agg(
         F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select("source_file", "first_line_no", "copies")
