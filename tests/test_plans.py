@@ -9,7 +9,7 @@ import io
 import pytest
 
 from voyagemart import jobs
-from voyagemart.operators import data_quality, fleet_reports, star
+from voyagemart.operators import data_quality, fleet_reports, fuel_model, star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -52,3 +52,13 @@ def test_repeated_lines_compare_only_lines_with_equal_hashes(spark, data_root):
     v = spark.read.parquet(f"{data_root}/sf0.001/voyage_records.parquet")
     plan = _plan(data_quality.repeated_lines(v))
     assert "LeftSemi" in plan and "xxhash64" in plan
+
+
+def test_habits_are_joined_without_shuffling_voyages(spark):
+    rows = spark.range(20).selectExpr("id % 3 AS ship_id", "double(id) AS off")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(fuel_model._less_own_habit(rows, "ship_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

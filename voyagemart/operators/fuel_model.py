@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyagemart.functions.kpi import is_finite, ratio
-from voyagemart.operators.ordering import join_on_keys, one_per_line
+from voyagemart.operators.ordering import bounded_broadcast, join_on_keys, one_per_line
 from voyagemart.session import reliable_checkpoint
 
 CATEGORIES = ("ship_type", "fuel_type", "weather_conditions")
@@ -58,7 +58,7 @@ def _less_own_habit(rows: DataFrame, key: str) -> DataFrame:
     """Take the median deviation of each ``key`` off its rows, drawn towards 0 where there are few."""
     n = F.count("off")
     habit = rows.groupBy(key).agg((F.percentile_approx("off", 0.5, 1_000) * n / (n + HALF_TRUSTED_VOYAGES)).alias("habit"))
-    return join_on_keys(rows, habit, [key], "left").withColumn("off", F.col("off") - F.col("habit")).drop("habit")
+    return join_on_keys(rows, bounded_broadcast(habit), [key], "left").withColumn("off", F.col("off") - F.col("habit")).drop("habit")
 
 
 def fuel_anomalies(voyages: DataFrame, deviations: float = 4.0) -> DataFrame:
@@ -74,7 +74,7 @@ def fuel_anomalies(voyages: DataFrame, deviations: float = 4.0) -> DataFrame:
         scored = _less_own_habit(scored, key)
     scored = reliable_checkpoint(scored)
     spread = scored.groupBy("ship_type").agg((MADS_PER_DEVIATION * F.percentile_approx(F.abs("off"), 0.5, 10_000)).alias("spread"))
-    scored = scored.join(spread, "ship_type").withColumn("deviation", F.try_divide("off", "spread"))
+    scored = scored.join(bounded_broadcast(spread), "ship_type").withColumn("deviation", F.try_divide("off", "spread"))
     expected = (F.col("fuel_consumption") / F.exp("off")).alias("expected_fuel")
     columns = ["source_file", "line_no", "ship_id", "route_id", "ship_type", "fuel_consumption", expected, "deviation"]
     return scored.where(F.abs("deviation") > deviations).select(columns)
