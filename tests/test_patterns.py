@@ -102,3 +102,13 @@ def test_sequences_by_brute_force(spark, sf001):
     for some in (legs, coarse):
         want = _sequences([tuple(r) for r in some.collect()])
         assert want and _found(some) == want
+
+
+def test_failing_dependencies_are_not_counted_over_all_rows(spark, monkeypatch):
+    same = [F.lit("x").alias(c) for c in dependencies.COLUMNS if c not in ("batch_id", "ship_id")]
+    rows = spark.range(400).select((F.col("id") % 40).alias("batch_id"), F.col("id").alias("ship_id"), *same)
+    tried, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda part, candidates: tried.append(candidates) or count(part, candidates))
+    holds, fails = (("ship_id",), "batch_id"), (("batch_id",), "ship_id")
+    assert dependencies._within(rows, 5, [holds, fails]) == {holds: 0}
+    assert tried[-1] == [holds]
