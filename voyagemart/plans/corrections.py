@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from voyagemart.config import VOYAGE_COLUMNS
 from voyagemart.functions.kpi import nan_to_null
+from voyagemart.operators.ordering import broadcast_if_small
 from voyagemart.plans.warehouse import Warehouse
+from voyagemart.session import materialise_counted
 
 SUMMED = ("distance", "fuel_consumption", "CO2_emissions")
 _SUMS = "voyages bigint, distance double, fuel_consumption double, CO2_emissions double"
@@ -46,6 +48,7 @@ class CorrectedLoads:
     def _current(self, table: str) -> DataFrame:
         """Rows of each file's latest delivery."""
         latest = self._committed("file_ship_total").groupBy("source_file").agg(F.max("number").alias("number"))
+        latest = broadcast_if_small(*materialise_counted(latest))
         return self._committed(table).join(latest, ["source_file", "number"]).drop("number", "delivery")
 
     def facts(self) -> DataFrame:
@@ -70,18 +73,20 @@ class CorrectedLoads:
         delivery = f"d-{uuid.uuid4().hex}"
 
         def store(table: str, df: DataFrame) -> DataFrame:
-            wh.append(table, df.withColumn("delivery", F.lit(delivery)), ("delivery",))
+            wh.append(table, df, {"delivery": delivery})
             return wh.read(table).where(F.col("delivery") == delivery).drop("delivery")
 
         facts = store("delivered_fact", rows.select("source_file", "line_no", *VOYAGE_COLUMNS))
         sums = [F.sum(nan_to_null(c)).alias(c) for c in SUMMED]
         new = store("file_ship_total", facts.groupBy("source_file", "ship_id").agg(F.count("*").alias("voyages"), *sums))
 
-        old, files = self._current("file_ship_total"), new.select("source_file").distinct()
-        ships = old.join(files, "source_file", "left_semi").select("ship_id").unionByName(new.select("ship_id")).distinct()
-        parts = old.join(files, "source_file", "left_anti").unionByName(new).alias("p")
-        concerned = parts.join(ships.alias("s"), F.col("p.ship_id").eqNullSafe(F.col("s.ship_id")), "right")
-        totals = concerned.groupBy("s.ship_id").agg(F.coalesce(F.sum("voyages"), F.lit(0)).alias("voyages"), *(F.sum(c).alias(c) for c in SUMMED))
+        files = broadcast_if_small(*materialise_counted(new.select("source_file").distinct()))
+        old = self._current("file_ship_total").join(files.withColumn("again", F.lit(True)), "source_file", "left")
+        # Replaced subtotals add nothing, but their ships get a new total.
+        kept = [F.when(F.col("again").isNull(), F.col(c)).alias(c) for c in ("voyages", *SUMMED)]
+        parts = old.select("ship_id", "again", *kept).unionByName(new.drop("source_file").withColumn("again", F.lit(True)))
+        sums = [F.coalesce(F.sum("voyages"), F.lit(0)).alias("voyages"), *(F.sum(c).alias(c) for c in SUMMED)]
+        totals = parts.groupBy("ship_id").agg(F.max("again").alias("again"), *sums).where("again").drop("again")
         store("ship_total", totals)
 
         number = (done.agg(F.max("number")).first()[0] or 0) + 1

@@ -60,13 +60,13 @@ def load_landing_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.create_if_absent(FACTS, layout_schema((*FACT_LAYOUT, LOAD_ID)), partition_by=("load_id",))
     warehouse.create_if_absent(QUARANTINE, StructType.fromDDL(f"{QUARANTINE_SCHEMA}, load_id string"), partition_by=("load_id",))
     warehouse.create_if_absent(FILES, layout_schema(FILE_LAYOUT))
-    load_id = F.lit(uuid.uuid4().hex)
+    load_id = uuid.uuid4().hex
     new = lines.join(warehouse.read(FILES), "file_name", "left_anti")
     files = reliable_checkpoint(new.select("file_name").distinct())
     if files.isEmpty():
         return landing_facts(warehouse)
     parsed = parse_lines(new)
-    warehouse.append(QUARANTINE, rejected_files(parsed).withColumn("load_id", load_id), ("load_id",))
+    warehouse.append(QUARANTINE, rejected_files(parsed), {"load_id": load_id})
 
     rows = reliable_checkpoint(accepted_rows(parsed, keep=("batch_id",)))
     in_order = rows.withColumnRenamed("file_name", "source_file")
@@ -75,8 +75,8 @@ def load_landing_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.append("month_dimension", new_months(in_order, warehouse.read("month_dimension")))
 
     months = warehouse.read("month_dimension").groupBy("month").agg(F.min("month_id").alias("month_id"))
-    facts = attach_month_id(with_kpis(rows), months).withColumn("load_id", load_id)
-    warehouse.append(FACTS, facts.hint("rebalance"), ("load_id",))
+    facts = attach_month_id(with_kpis(rows), months)
+    warehouse.append(FACTS, facts.hint("rebalance"), {"load_id": load_id})
     # One output file, so that all files of the load are finished at once.
-    warehouse.append(FILES, files.withColumn("load_id", load_id).coalesce(1))
+    warehouse.append(FILES, files.withColumn("load_id", F.lit(load_id)).coalesce(1))
     return landing_facts(warehouse)
